@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import aggregates, joins, ranking
+from tarmac.operators import aggregates, joins, nesting, ranking, search
 from tarmac.plans.report import build_report
-from tarmac.sources import loaders
+from tarmac.sources import loaders, text_export
 from tarmac.sources.tables import GeoTables, read_table
 
 
@@ -107,3 +107,58 @@ def country_airport_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return build_report(*_valid(spark, base_dir), k=k).rows()
+
+
+# Nesting and search ------------------------------------------------------------------
+
+def nest_runways(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nesting.nest_runways(*_valid(spark, base_dir))
+
+
+def nest_airports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nesting.nest_airports(*_valid(spark, base_dir))
+
+
+def order_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
+    c, a, r = _valid(spark, base_dir)
+    return nesting.order_hierarchy(nesting.nest_airports(c, a, r), c)
+
+
+def match_countries(spark: SparkSession, base_dir: str, term: str = "ar", trim: bool = False,
+                    min_length: int = 0) -> DataFrame:
+    c, _, _ = _valid(spark, base_dir)
+    return search.match_countries(c, term, trim=trim, min_length=min_length)
+
+
+def country_search(spark: SparkSession, base_dir: str, term: str = "ar") -> DataFrame:
+    return search.country_search(*_valid(spark, base_dir), term=term)
+
+
+def search_leaf_rows(spark: SparkSession, base_dir: str, term: str = "ar") -> DataFrame:
+    return search.search_leaf_rows(*_valid(spark, base_dir), term=term)
+
+
+def search_airport_grain(spark: SparkSession, base_dir: str, term: str = "ar") -> DataFrame:
+    return search.search_airport_grain(*_valid(spark, base_dir), term=term)
+
+
+def flatten_search(spark: SparkSession, base_dir: str, term: str = "ar") -> DataFrame:
+    return nesting.flatten_search(search.country_search(*_valid(spark, base_dir), term=term))
+
+
+def search_lines(spark: SparkSession, base_dir: str, term: str = "ar") -> DataFrame:
+    return text_export.search_lines(flatten_search(spark, base_dir, term))
+
+
+def report_lines(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return text_export.report_lines(report(spark, base_dir, k), k)
+
+
+def batch_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    terms = read_table(spark, base_dir, "search_terms")
+    return search.batch_search(terms, *_valid(spark, base_dir))
+
+
+def search_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    terms = read_table(spark, base_dir, "search_terms")
+    return search.search_match_counts(terms, *_valid(spark, base_dir))
