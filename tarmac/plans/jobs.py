@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import aggregates, joins, nesting, ranking, search
+from tarmac.operators import aggregates, joins, nesting, quality, ranking, search
 from tarmac.plans.report import build_report
 from tarmac.sources import loaders, text_export
 from tarmac.sources.tables import GeoTables, read_table
@@ -162,3 +162,37 @@ def batch_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     terms = read_table(spark, base_dir, "search_terms")
     return search.search_match_counts(terms, *_valid(spark, base_dir))
+
+
+# Data quality ------------------------------------------------------------------------
+
+def orphan_airports(spark: SparkSession, base_dir: str) -> DataFrame:
+    c, a, _ = _valid(spark, base_dir)
+    return quality.orphan_airports(c, a)
+
+
+def orphan_runways(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, a, r = _valid(spark, base_dir)
+    return quality.orphan_runways(a, r)
+
+
+def airports_without_runways(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.airports_without_runways(*_valid(spark, base_dir))
+
+
+def countries_without_airports(spark: SparkSession, base_dir: str) -> DataFrame:
+    c, a, _ = _valid(spark, base_dir)
+    return quality.countries_without_airports(c, a)
+
+
+def _raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    t = GeoTables.from_parquet(spark, base_dir)
+    return {"countries": t.countries, "airports": t.airports, "runways": t.runways}
+
+
+def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_rows(_raw(spark, base_dir))
+
+
+def repeated_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.repeated_keys(_raw(spark, base_dir))
