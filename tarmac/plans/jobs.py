@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import aggregates, joins, nesting, quality, ranking, search
 from tarmac.plans.report import build_report
-from tarmac.sources import loaders, text_export
+from tarmac.plans import startup
+from tarmac.session import fresh_dir
+from tarmac.sources import csv_text, loaders, text_export
 from tarmac.sources.tables import GeoTables, read_table
 
 
@@ -196,3 +198,35 @@ def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeated_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.repeated_keys(_raw(spark, base_dir))
+
+
+# Raw CSV text --------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "csv_lines")
+
+
+def scan_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_text.scan_csv(_lines(spark, base_dir))
+
+
+def scan_csv_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_text.scan_csv_raw(_lines(spark, base_dir))
+
+
+def select_by_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_text.select_by_header(_lines(spark, base_dir), "airports")
+
+
+def validate_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_text.validate_headers(_lines(spark, base_dir))
+
+
+def ingest_csv_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "ingest")
+    csv_text.ingest_csv_files(_lines(spark, base_dir), out)
+    return csv_text.classify_lines(_lines(spark, base_dir))
+
+
+def startup_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return startup.start(spark, _lines(spark, base_dir), k=k).report.rows()
