@@ -9,12 +9,13 @@ Jobs that write files put them in a fresh folder below the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.operators import aggregates, joins, nesting, quality, ranking, search
+from tarmac.operators import aggregates, feed, joins, nesting, quality, ranking, search
 from tarmac.plans.report import build_report
-from tarmac.plans import startup
+from tarmac.plans import hierarchy_table, service, startup
 from tarmac.session import fresh_dir
-from tarmac.sources import csv_text, loaders, text_export
+from tarmac.sources import csv_text, json_io, loaders, text_export
 from tarmac.sources.tables import GeoTables, read_table
 
 
@@ -230,3 +231,61 @@ def ingest_csv_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def startup_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     return startup.start(spark, _lines(spark, base_dir), k=k).report.rows()
+
+
+# JSON ----------------------------------------------------------------------------------
+
+def search_to_json(spark: SparkSession, base_dir: str, term: str = "ar",
+                   out_dir: str | None = None) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "search-json")
+    json_io.write_json_lines(json_io.search_json(country_search(spark, base_dir, term)), out)
+    return _json_with_keys(spark.read.text(out))
+
+
+def _json_with_keys(text: DataFrame) -> DataFrame:
+    head = F.from_json(F.from_json("value", "array<string>")[0], json_io.COUNTRY_JSON_TYPE)
+    return text.select(head["code"].alias("code"), head["name"].alias("name"),
+                       F.col("value").alias("json"))
+
+
+def search_from_json(spark: SparkSession, base_dir: str, term: str = "ar",
+                     out_dir: str | None = None) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "search-json")
+    json_io.write_json_lines(json_io.search_json(country_search(spark, base_dir, term)), out)
+    return json_io.parse_search_json(spark.read.text(out))
+
+
+def report_to_json(spark: SparkSession, base_dir: str, k: int = 10,
+                   out_dir: str | None = None) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "report-json")
+    json_io.write_report_json(json_io.report_json(report(spark, base_dir, k)), out)
+    return spark.read.text(out).withColumnRenamed("value", "json")
+
+
+def report_from_json(spark: SparkSession, base_dir: str, k: int = 10,
+                     out_dir: str | None = None) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "report-json")
+    json_io.write_report_json(json_io.report_json(report(spark, base_dir, k)), out)
+    return json_io.parse_report_json(spark.read.text(out))
+
+
+# Feed, cache and written hierarchy ---------------------------------------------------------
+
+def apply_airport_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    airports = read_table(spark, base_dir, "airports")
+    feed_df = read_table(spark, base_dir, "airport_feed")
+    out = out_dir or fresh_dir(spark, "airport-merge")
+    feed.rejected(feed_df).write.mode("overwrite").parquet(f"{out}/rejects")
+    feed.apply_airport_feed(airports, feed_df).write.mode("overwrite").parquet(f"{out}/airports")
+    return spark.read.parquet(f"{out}/airports")
+
+
+def materialize(spark: SparkSession, base_dir: str) -> DataFrame:
+    svc = service.GeoService(GeoTables.from_parquet(spark, base_dir))
+    return svc.hierarchy
+
+
+def hierarchy_table_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or fresh_dir(spark, "hierarchy")
+    hierarchy_table.write_hierarchy_table(join_hierarchy(spark, base_dir), out)
+    return hierarchy_table.read_hierarchy_table(spark, out)
