@@ -74,12 +74,16 @@ def search_airport_grain(countries: DataFrame, airports: DataFrame, runways: Dat
     return rows.unionByName(lonely)
 
 
-def country_substring_index(countries: DataFrame) -> DataFrame:
-    """``(key, code, name)``: every distinct substring of upper(code) and upper(name)."""
+def country_substring_index(countries: DataFrame, normalise=F.upper) -> DataFrame:
+    """``(key, code, name)``: every distinct substring of the normalised code and name.
+
+    ``normalise`` maps a column to the text that is indexed (upper case by
+    default).  The empty substring is included, so an empty term matches all.
+    """
     keys = countries.select("code", "name").distinct()
     texts = keys.select("code", "name",
-                        F.explode(F.array_distinct(F.array(F.upper("code"), F.upper("name"))))
-                        .alias("t"))
+                        F.explode(F.array_distinct(F.array(normalise(F.col("code")),
+                                                           normalise(F.col("name"))))).alias("t"))
     starts = texts.select("code", "name", "t",
                           F.explode(F.sequence(F.lit(1), F.length("t") + 1)).alias("s"))
     spans = starts.select("code", "name", "t", "s",

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import aggregates, feed, joins, nesting, quality, ranking, search
+from tarmac.operators import (aggregates, components, feed, fuzzy, joins, nesting, quality,
+                              ranking, search, sketches)
 from tarmac.plans.report import build_report
 from tarmac.plans import hierarchy_table, service, startup
-from tarmac.session import fresh_dir
+from tarmac.session import fresh_dir, shared_dir
 from tarmac.sources import csv_text, json_io, loaders, text_export
 from tarmac.sources.tables import GeoTables, read_table
 
@@ -289,3 +290,31 @@ def hierarchy_table_write(spark: SparkSession, base_dir: str, out_dir: str | Non
     out = out_dir or fresh_dir(spark, "hierarchy")
     hierarchy_table.write_hierarchy_table(join_hierarchy(spark, base_dir), out)
     return hierarchy_table.read_hierarchy_table(spark, out)
+
+
+# Sketches, fuzzy lookup and duplicate groups ------------------------------------------------
+
+def approx_distinct_idents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_idents(*_valid(spark, base_dir))
+
+
+def approx_top_idents(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    _, _, r = _valid(spark, base_dir)
+    return sketches.approx_top_idents(r, k)
+
+
+def approx_airport_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    c, a, _ = _valid(spark, base_dir)
+    return sketches.approx_airport_counts(c, a)
+
+
+def fuzzy_country_search(spark: SparkSession, base_dir: str, max_distance: int = 1,
+                         min_length: int = 3) -> DataFrame:
+    c, _, _ = _valid(spark, base_dir)
+    terms = read_table(spark, base_dir, "search_terms")
+    return fuzzy.fuzzy_country_search(terms, c, max_distance, min_length)
+
+
+def airport_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return components.airport_duplicate_groups(read_table(spark, base_dir, "airports"))
