@@ -77,3 +77,25 @@ UNION ALL
 SELECT id, name, iso_country, type, iata_code, 'table' FROM airports
 WHERE id NOT IN (SELECT airport_id FROM f)
 """
+
+MERGED_AIRPORT_COUNTS_SQL = "WITH m AS (" + APPLY_AIRPORT_FEED_SQL + """)
+SELECT iso_country, count(*) AS n_airports FROM m GROUP BY iso_country
+"""
+
+FEED_WINDOWS_SQL = r"""
+WITH f AS (
+  SELECT DISTINCT seq, op, event_time, arrival_time, iso_country FROM airport_feed
+  WHERE lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) IN ('upsert', 'delete')
+    AND arrival_time - event_time <= INTERVAL 2 HOUR)
+SELECT date_trunc('hour', event_time) AS window_start, iso_country,
+       count(*) FILTER (WHERE lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) = 'upsert') AS n_upserts,
+       count(*) FILTER (WHERE lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) = 'delete') AS n_deletes
+FROM f GROUP BY ALL
+"""
+
+LATE_ROWS_SQL = r"""
+SELECT DISTINCT seq, airport_id, event_time, arrival_time,
+       CAST(floor(epoch_us(arrival_time - event_time) / 1000000) AS BIGINT) AS delay_seconds
+FROM airport_feed
+WHERE arrival_time - event_time > INTERVAL 2 HOUR
+"""

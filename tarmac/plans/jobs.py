@@ -18,6 +18,10 @@ from tarmac.plans import hierarchy_table, service, startup
 from tarmac.session import fresh_dir, shared_dir
 from tarmac.sources import csv_text, json_io, loaders, text_export
 from tarmac.sources.tables import GeoTables, read_table
+from tarmac.streaming import counts as stream_counts
+from tarmac.streaming import csv_ingest as stream_csv
+from tarmac.streaming import feed as stream_feed
+from tarmac.streaming.common import run_to_end, stream_table
 
 
 def _valid(spark: SparkSession, base_dir: str):
@@ -318,3 +322,57 @@ def fuzzy_country_search(spark: SparkSession, base_dir: str, max_distance: int =
 def airport_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     shared_dir(spark)
     return components.airport_duplicate_groups(read_table(spark, base_dir, "airports"))
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, label: str, out_dir: str | None) -> tuple[str, str]:
+    out = out_dir or fresh_dir(spark, label)
+    return out, f"{out}/_checkpoints"
+
+
+def stream_ident_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out, cp = _stream_dirs(spark, "ident-stream", out_dir)
+    run_to_end(stream_counts.start_ident_counts(
+        stream_table(spark, base_dir, "runways"), out, f"{cp}/counts"))
+    return stream_counts.current_ident_counts(spark, out)
+
+
+def stream_airport_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out, cp = _stream_dirs(spark, "feed-stream", out_dir)
+    feed_stream = stream_table(spark, base_dir, "airport_feed")
+    run_to_end(stream_feed.start_rejects(feed_stream, out, f"{cp}/rejects"))
+    run_to_end(stream_feed.start_winners(feed_stream, out, f"{cp}/winners"))
+    return stream_feed.merged_airports(spark, read_table(spark, base_dir, "airports"), out)
+
+
+def stream_airport_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out, cp = _stream_dirs(spark, "feed-counts", out_dir)
+    airports = read_table(spark, base_dir, "airports")
+    run_to_end(stream_feed.start_airport_counts(
+        airports, stream_table(spark, base_dir, "airport_feed"), out, f"{cp}/counts"))
+    return stream_feed.current_airport_counts(spark, airports, out)
+
+
+def stream_feed_windows(spark: SparkSession, base_dir: str, lateness_seconds: int = 7200,
+                        out_dir: str | None = None) -> DataFrame:
+    out, cp = _stream_dirs(spark, "feed-hours", out_dir)
+    feed_stream = stream_table(spark, base_dir, "airport_feed")
+    run_to_end(stream_feed.start_feed_windows(feed_stream, out, f"{cp}/hours", lateness_seconds))
+    run_to_end(stream_feed.start_closed_hours(feed_stream, out, f"{cp}/closed", lateness_seconds))
+    return stream_feed.current_feed_windows(spark, out)
+
+
+def stream_late_rows(spark: SparkSession, base_dir: str, lateness_seconds: int = 7200,
+                     out_dir: str | None = None) -> DataFrame:
+    out, cp = _stream_dirs(spark, "feed-late", out_dir)
+    run_to_end(stream_feed.start_late_rows(
+        stream_table(spark, base_dir, "airport_feed"), out, f"{cp}/late", lateness_seconds))
+    return spark.read.parquet(f"{out}/late")
+
+
+def stream_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out, cp = _stream_dirs(spark, "csv-stream", out_dir)
+    run_to_end(stream_csv.start_csv_ingest(stream_table(spark, base_dir, "csv_lines"), out,
+                                           f"{cp}/ingest"))
+    return stream_csv.ingested_status(spark, out)
