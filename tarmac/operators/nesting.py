@@ -64,7 +64,7 @@ def nest_runways(countries: DataFrame, airports: DataFrame, runways: DataFrame)
         F.count(F.lit(1)).alias("k"))
     pairs = arec.join(crow.withColumnRenamed("name", "_cname"),
                       arec["iso_country"] == crow["code"], "inner")
-    wanted = pairs.select(F.col("id").alias("_wid")).distinct()
+    wanted = airports.select(F.col("id").alias("_wid"))
     lists = runway_lists(runways.join(wanted, runways["airport_ref"] == wanted["_wid"], "left_semi"))
     joined = pairs.join(lists, pairs["id"] == lists["_aid"], "left")
     base = F.coalesce(F.col("runways"), empty_runways())

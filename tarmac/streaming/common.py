@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarmac.sources.tables import read_table
+
 BATCH_COLUMN = "batch_id"
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
@@ -24,7 +26,7 @@ def stream_parquet(spark: SparkSession, folder: str, schema: StructType,
 
 def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Stream the table file ``<base_dir>/<name>.parquet``."""
-    schema = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").schema
+    schema = read_table(spark, base_dir, name).schema
     return stream_parquet(spark, base_dir, schema, file_glob=f"{name}.parquet")
 
 
