@@ -231,7 +231,7 @@ def validate_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_csv_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "ingest")
     csv_text.ingest_csv_files(_lines(spark, base_dir), out)
-    return csv_text.classify_lines(_lines(spark, base_dir))
+    return csv_text.read_ingested(spark, out, "status")
 
 
 def startup_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
