@@ -9,12 +9,15 @@ white space and lower-cased first.
 
 Candidates come from an equi-join, never from comparing every term with
 every country: a term cut into ``max_distance + 1`` pieces keeps at least one
-piece intact under ``max_distance`` edits (pigeonhole), so it can only match a
-country one of whose substrings equals a piece.  The per-country substring
-index grows with the country table only.  Each candidate is then verified
-exactly with ``levenshtein`` against the substrings whose length is within
-``max_distance`` of the term's, inside one row, on the executors.  Terms are
-de-duplicated before matching, so a term asked very often is matched once.
+piece intact under ``max_distance`` edits (pigeonhole), so it can only match
+where one of its pieces occurs verbatim.  Pieces are joined with an index of
+every substring of every country name and code together with its position
+(the index grows with the country table only).  An intact piece at text
+position ``s`` and term offset ``o`` pins the matching substring to start
+within ``max_distance`` of ``s - o``, so each hit is verified exactly with
+``levenshtein`` against at most ``(2 * max_distance + 1) ** 2`` substrings,
+inside one row, on the executors.  Terms are de-duplicated before matching,
+so a term asked very often is matched once.
 """
 
 from __future__ import annotations
@@ -22,7 +25,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.search import country_substring_index
 
 # Leading or trailing white space, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -34,30 +36,57 @@ def normalise(c: Column) -> Column:
 
 
 def _pieces(t: Column, parts: int) -> Column:
-    """The term cut into ``parts`` contiguous pieces of near-equal length."""
+    """``array<struct<key, off>>``: the term cut into ``parts`` near-equal pieces.
+
+    ``off`` is the 0-based offset of the piece in the term.
+    """
     n = F.length(t)
 
     def piece(i: Column) -> Column:
         start = F.floor(i * n / parts)
         end = F.floor((i + 1) * n / parts)
-        return F.substring(t, (start + 1).cast("int"), (end - start).cast("int"))
+        return F.struct(F.substring(t, (start + 1).cast("int"), (end - start).cast("int")).alias("key"),
+                        start.cast("int").alias("off"))
 
     return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), piece)
 
 
-def substring_distance(t: Column, text: Column, max_distance: int) -> Column:
-    """Least edit distance of ``t`` to a substring of ``text``; null if above the bound."""
+def substring_positions(countries: DataFrame) -> DataFrame:
+    """``(key, code, name, text, s)``: every substring of the normalised name and code.
+
+    ``s`` is the 1-based start of the substring in ``text``.  The index grows
+    with the country table only.
+    """
+    keys = countries.select("code", "name").distinct()
+    texts = keys.select("code", "name", F.explode(F.array_distinct(F.array(
+        normalise(F.col("name")), normalise(F.col("code"))))).alias("text"))
+    starts = texts.select("code", "name", "text",
+                          F.explode(F.sequence(F.lit(1), F.length("text") + 1)).alias("s"))
+    spans = starts.select("code", "name", "text", "s", F.explode(
+        F.sequence(F.lit(0), F.length("text") - F.col("s") + 1)).alias("l"))
+    return spans.select(F.expr("substring(text, s, l)").alias("key"), "code", "name", "text", "s")
+
+
+def local_distance(t: Column, text: Column, start: Column, max_distance: int) -> Column:
+    """Least edit distance of ``t`` to a substring of ``text`` starting near ``start``.
+
+    When an intact piece of the term sits at a known place in the text, the
+    best substring starts within ``max_distance`` of ``start`` and its length
+    is within ``max_distance`` of the term's, so only those few substrings are
+    compared.  Null when every one is farther than ``max_distance``.
+    """
     n = F.length(t)
-    lo = F.greatest(n - max_distance, F.lit(0))
-    hi = n + max_distance
+    lengths = F.sequence(F.greatest(n - max_distance, F.lit(0)), n + max_distance)
+    starts = F.sequence(F.greatest(start - max_distance, F.lit(1)),
+                        F.greatest(F.least(start + max_distance, F.length(text) + 1), F.lit(1)))
 
-    def at(start: Column) -> Column:
+    def at(a: Column) -> Column:
         def length(ln: Column) -> Column:
-            d = F.levenshtein(t, F.substring(text, start, ln), max_distance)
+            d = F.levenshtein(t, F.substring(text, a, ln), max_distance)
             return F.when(d >= 0, d)
-        return F.array_min(F.transform(F.sequence(lo, hi), length))
+        return F.array_min(F.transform(lengths, length))
 
-    return F.array_min(F.transform(F.sequence(F.lit(1), F.length(text) + 1), at))
+    return F.array_min(F.transform(starts, at))
 
 
 def fuzzy_country_search(terms: DataFrame, countries: DataFrame, max_distance: int = 1,
@@ -67,13 +96,13 @@ def fuzzy_country_search(terms: DataFrame, countries: DataFrame, max_distance: i
         F.length("t") >= min_length)
     distinct_terms = named.select("t").distinct()
     pieces = distinct_terms.select(
-        "t", F.explode(F.array_distinct(_pieces(F.col("t"), max_distance + 1))).alias("key"))
-    index = country_substring_index(countries, normalise)
-    candidates = pieces.join(index, "key").select("t", "code", "name").distinct()
-    d_name = substring_distance(F.col("t"), normalise(F.col("name")), max_distance)
-    d_code = substring_distance(F.col("t"), normalise(F.col("code")), max_distance)
-    scored = candidates.select(
-        "t", "code", "name", F.least(d_name, d_code).alias("distance")).filter(
+        "t", F.explode(_pieces(F.col("t"), max_distance + 1)).alias("p")).select(
+        "t", F.col("p.key").alias("key"), F.col("p.off").alias("off")).distinct()
+    hits = pieces.join(substring_positions(countries), "key")
+    scored = hits.select(
+        "t", "code", "name",
+        local_distance(F.col("t"), F.col("text"), F.col("s") - F.col("off"), max_distance)
+        .alias("d")).groupBy("t", "code", "name").agg(F.min("d").alias("distance")).filter(
         F.col("distance").isNotNull())
     return named.join(scored, "t").select(
         "term_id", "code", "name", F.col("distance").cast("bigint"))

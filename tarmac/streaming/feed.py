@@ -52,11 +52,18 @@ def start_winners(feed: DataFrame, out_dir: str, checkpoint_dir: str,
                   lambda df, batch_id: write_batch(df, f"{out_dir}/{WINNERS}", batch_id))
 
 
-def current_winners(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    """``(airport_id, w)``: the winner per id over the log (optionally batches before one)."""
+def current_winners(spark: SparkSession, out_dir: str, before: int | None = None,
+                    ids: DataFrame | None = None) -> DataFrame:
+    """``(airport_id, w)``: the winner per id over the log.
+
+    ``before`` limits the log to earlier batches (partition pruning on
+    ``batch_id``); ``ids`` limits it to some airport ids before aggregating.
+    """
     log = read_log(spark, f"{out_dir}/{WINNERS}", WINNER_SCHEMA)
     if before is not None:
         log = log.filter(F.col("batch_id") < before)
+    if ids is not None:
+        log = log.join(ids, "airport_id", "left_semi")
     return log.groupBy("airport_id").agg(F.max("w").alias("w"))
 
 
@@ -82,9 +89,9 @@ def start_airport_counts(airports: DataFrame, feed: DataFrame, out_dir: str, che
     def sink(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed, f"{out_dir}/{WINNERS}", batch_id)
         changed = spark.read.parquet(f"{out_dir}/{WINNERS}/batch_id={batch_id}")
-        prev = current_winners(spark, out_dir, before=batch_id)
         ids = changed.select("airport_id")
-        old_w = prev.join(ids, "airport_id")
+        prev = current_winners(spark, out_dir, before=batch_id, ids=ids)
+        old_w = prev
         minus_old = old_w.filter(F.col("w.op") == "upsert").select(
             F.col("w.iso_country").alias("iso_country"), F.lit(-1).cast("bigint").alias("n_airports"))
         first_seen = ids.join(prev, "airport_id", "left_anti")
