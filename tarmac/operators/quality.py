@@ -49,16 +49,31 @@ def countries_without_airports(countries: DataFrame, airports: DataFrame) -> Dat
     return keys.join(codes, keys["code"] == codes["_code"], "left_anti")
 
 
+def _rows_with_shared_key(df: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` value occurs on at least two rows.
+
+    Copies and differing rows with one key always share the key, so only these
+    rows need the whole-row comparison.  Counting keys is a partial aggregate
+    of one column; the semi join against the (usually few) shared keys is
+    broadcast when adaptive execution sees they are small, so the wide rows
+    are only shuffled for the candidates.
+    """
+    shared = (df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > 1).select("_k"))
+    return df.join(shared, df[key].eqNullSafe(shared["_k"]), "left_semi")
+
+
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Whole rows occurring more than once, per raw input table.
 
-    Grouping by every column is a partial aggregate: copies inside one task
-    are counted before the shuffle, so a large group of copies never lands in
-    one task as individual rows.
+    Grouping by every column runs on the rows that share an id only, and it is
+    a partial aggregate: copies inside one task are counted before the
+    shuffle, so a large group of copies never lands in one task row by row.
     """
     parts = []
     for name, df in tables.items():
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+        candidates = _rows_with_shared_key(df, "id")
+        counted = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
         parts.append(counted.filter(F.col("n_copies") > 1).select(
             F.lit(name).alias("table_name"), F.col("id"), F.col("n_copies").cast("bigint")))
     return reduce(DataFrame.unionByName, parts)
@@ -67,13 +82,15 @@ def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values of valid rows shared by rows that are not all identical.
 
-    Two partial aggregations: distinct whole rows with their counts, then per
-    key the number of rows and of distinct rows.
+    Two partial aggregations over the rows whose key occurs more than once:
+    distinct whole rows with their counts, then per key the number of rows and
+    of distinct rows.
     """
     parts = []
     for name, df in tables.items():
         key = KEY_COLUMNS[name]
-        rows = df.filter(keys_present(name)).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
+        valid = _rows_with_shared_key(df.filter(keys_present(name)), key)
+        rows = valid.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
         per_key = rows.groupBy(F.col(key).alias("key_value")).agg(
             F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         parts.append(per_key.filter(F.col("n_distinct") >= 2).select(
