@@ -2,9 +2,10 @@
 
 A later search for a country code reads only that code's folder.  Rows are
 first spread over ``(country_code, bucket)`` with a hash of the airport and
-runway ids as the bucket, so a country holding a large share of the rows is
-written by many tasks in parallel while a small country still lands in a few
-files.  The write replaces the whole table.  Codes are kept exactly as they
+runway ids as the bucket and a number of buckets that follows the code's row
+count, so a country holding a large share of the rows is written by many
+tasks in parallel while a small country lands in one file.  The write
+replaces the whole table.  Codes are kept exactly as they
 are (quotes, spaces, lower case); the table is read back with an explicit
 schema so partition values are never re-typed.
 """
@@ -15,19 +16,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import HIERARCHY_COLUMNS
+from tarmac.operators.search import match_countries
 
 HIERARCHY_SCHEMA = ", ".join(f"{c} string" for c in HIERARCHY_COLUMNS)
 
 
-def write_hierarchy_table(hierarchy: DataFrame, path: str, buckets_per_code: int = 8,
-                          max_records_per_file: int = 5_000_000) -> None:
-    bucket = F.pmod(F.xxhash64("airport_id", "runway_id"), F.lit(buckets_per_code))
-    (hierarchy.repartition(F.col("country_code"), bucket)
+def write_hierarchy_table(hierarchy: DataFrame, path: str, rows_per_code: DataFrame | None = None,
+                          rows_per_file: int = 1_000_000) -> None:
+    """Write ``hierarchy`` partitioned by ``country_code``, replacing the table.
+
+    Each code is spread over ``ceil(rows / rows_per_file)`` tasks (at least
+    one): a small country becomes one file, a country holding a large share of
+    the rows is written by many tasks in parallel.  ``rows_per_code``
+    (``country_code, n``) gives the row counts when they are already known
+    from aggregates; otherwise they are counted from ``hierarchy``.  The
+    per-code table has one row per country code, a bounded dimension that the
+    join broadcasts.
+    """
+    if rows_per_code is None:
+        rows_per_code = hierarchy.groupBy("country_code").agg(F.count(F.lit(1)).alias("n"))
+    buckets = rows_per_code.select(
+        "country_code",
+        F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_file))).cast("int").alias("_nb"))
+    bucket = F.pmod(F.xxhash64("airport_id", "runway_id"), F.col("_nb"))
+    (hierarchy.join(buckets, "country_code")
+     .repartition(F.col("country_code"), bucket)
+     .select(*HIERARCHY_COLUMNS)
      .write.mode("overwrite")
-     .option("maxRecordsPerFile", max_records_per_file)
+     .option("maxRecordsPerFile", rows_per_file)
      .partitionBy("country_code")
      .parquet(path))
 
 
 def read_hierarchy_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HIERARCHY_SCHEMA).parquet(path).select(*HIERARCHY_COLUMNS)
+
+
+def search_hierarchy_table(spark: SparkSession, path: str, countries: DataFrame,
+                           term: str = "ar") -> DataFrame:
+    """Search leaf rows from the partitioned table, reading only matching codes.
+
+    The term is matched against the small validated country table first; the
+    join of the partitioned table with those codes on ``country_code`` lets
+    dynamic partition pruning skip every other country's folder, and the
+    country names are checked on the rows read.
+    """
+    matched = match_countries(countries, term).select(
+        F.col("code").alias("_code"), F.col("name").alias("_name")).distinct()
+    table = read_hierarchy_table(spark, path)
+    hit = (table["country_code"] == matched["_code"]) & (table["country_name"] == matched["_name"])
+    return table.join(matched, hit, "left_semi")

@@ -290,12 +290,28 @@ def materialize(spark: SparkSession, base_dir: str) -> DataFrame:
     return svc.hierarchy
 
 
+def _write_hierarchy(spark: SparkSession, base_dir: str, out: str) -> None:
+    c, a, r = _valid(spark, base_dir)
+    sizes = aggregates.country_stats(c, a, r).groupBy(F.col("code").alias("country_code")).agg(
+        F.sum("n_leaf_rows").alias("n"))
+    hierarchy_table.write_hierarchy_table(joins.join_hierarchy(c, a, r), out, rows_per_code=sizes)
+
+
 def hierarchy_table_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "hierarchy")
-    hierarchy_table.write_hierarchy_table(join_hierarchy(spark, base_dir), out)
+    _write_hierarchy(spark, base_dir, out)
     return hierarchy_table.read_hierarchy_table(spark, out)
 
 
+def hierarchy_table_search(spark: SparkSession, base_dir: str, term: str = "ar",
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the partitioned hierarchy, then search it reading only matching countries."""
+    out = out_dir or fresh_dir(spark, "hierarchy")
+    _write_hierarchy(spark, base_dir, out)
+    c, _, _ = _valid(spark, base_dir)
+    return hierarchy_table.search_hierarchy_table(spark, out, c, term)
+
+
 # Sketches, fuzzy lookup and duplicate groups ------------------------------------------------
 
 def approx_distinct_idents(spark: SparkSession, base_dir: str) -> DataFrame:
