@@ -233,3 +233,32 @@ GROUP BY t.term_id
 """
 
 MATCH_COUNTRIES_SQL = VALID_TABLES_SQL + _matched_sql("ar") + "SELECT code, name FROM mc"
+
+
+def search_term_daily(terms: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per day of ``asked_at``: terms asked, distinct terms, and terms that find nothing.
+
+    ``(day, n_terms, n_distinct_terms, n_without_match)``; a term finds nothing
+    when no valid country's code or name contains it (ignoring case).  Matching
+    reuses the substring-index equi-join, on distinct upper-cased terms only.
+    """
+    t = terms.select("term_id", "term", F.to_date("asked_at").alias("day"))
+    keys = t.select(F.upper("term").alias("key")).distinct()
+    found = keys.join(country_substring_index(countries).select("key").distinct(), "key", "left_semi")
+    flagged = t.join(found.withColumn("_hit", F.lit(True)), F.upper(t["term"]) == found["key"], "left")
+    return flagged.groupBy("day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_terms"),
+        F.countDistinct("term").cast("bigint").alias("n_distinct_terms"),
+        F.count(F.when(F.col("_hit").isNull(), 1)).cast("bigint").alias("n_without_match"))
+
+
+SEARCH_TERM_DAILY_SQL = VALID_TABLES_SQL + """
+, hit AS (
+  SELECT DISTINCT t.term_id FROM search_terms t
+  JOIN (SELECT DISTINCT code, name FROM vc) k
+    ON contains(upper(k.code), upper(t.term)) OR contains(upper(k.name), upper(t.term)))
+SELECT CAST(t.asked_at AS DATE) AS day, count(*) AS n_terms, count(DISTINCT t.term) AS n_distinct_terms,
+       count(*) FILTER (WHERE hit.term_id IS NULL) AS n_without_match
+FROM search_terms t LEFT JOIN hit ON hit.term_id = t.term_id
+GROUP BY CAST(t.asked_at AS DATE)
+"""

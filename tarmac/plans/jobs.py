@@ -392,3 +392,8 @@ def stream_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     run_to_end(stream_csv.start_csv_ingest(stream_table(spark, base_dir, "csv_lines"), out,
                                            f"{cp}/ingest"))
     return stream_csv.ingested_status(spark, out)
+
+
+def search_term_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    c, _, _ = _valid(spark, base_dir)
+    return search.search_term_daily(read_table(spark, base_dir, "search_terms"), c)
