@@ -43,7 +43,7 @@ def _runways_out(runways: DataFrame) -> DataFrame:
     return runways.select(F.col("id").alias("runway_id"), "airport_ref", "surface", "le_ident")
 
 
-def _nulls(names, like: DataFrame | None = None):
+def _nulls(names):
     return [F.lit(None).cast("string").alias(n) for n in names]
 
 
