@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 def take_ordered(df: DataFrame, order: Sequence[Column], k: int, pos_col: str = "pos") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position."""
     if k <= 0:
-        return df.limit(0).withColumn(pos_col, F.lit(None).cast("bigint"))
+        return df.filter(F.lit(False)).withColumn(pos_col, F.lit(None).cast("bigint"))
     top = df.orderBy(*order).limit(k)
     return top.withColumn(pos_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 

@@ -31,7 +31,7 @@ def match_countries(countries: DataFrame, term: str = "ar", trim: bool = False,
     if trim:
         term = term.strip()
     if len(term) < min_length:
-        return countries.select("code", "name").limit(0)
+        return countries.select("code", "name").filter(F.lit(False))
     hit = contains_ignore_case("code", term) | contains_ignore_case("name", term)
     return countries.filter(hit).select("code", "name")
 

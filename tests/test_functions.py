@@ -86,3 +86,14 @@ def test_header_names_and_field_lookup(spark):
                     csvf.field_by_name(F.col("f"), names, "iso_country").alias("absent")).first()
     assert row.n == ["id", "name", "iata_code"]
     assert (row.name, row.short, row.absent) == ("x", "", "")
+
+
+def test_match_countries_options(spark):
+    from tarmac.operators.search import match_countries
+
+    df = spark.createDataFrame([("AR", "Arbania"), ("AR", "Arbania"), ("NR", "Narland")],
+                               "code string, name string")
+    assert match_countries(df, " ar ").count() == 0
+    assert match_countries(df, " ar ", trim=True).count() == 3
+    assert match_countries(df, "a", min_length=2).count() == 0
+    assert match_countries(df, "", min_length=0).count() == 3
