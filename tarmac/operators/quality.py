@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.keys import present
 from tarmac.operators.joins import country_airport_pairs
 from tarmac.sources.loaders import VALID_TABLES_SQL, keys_present
 
