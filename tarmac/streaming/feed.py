@@ -173,11 +173,16 @@ def current_feed_windows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def late_rows(feed: DataFrame, lateness_seconds: int = 7200) -> DataFrame:
-    """Streaming distinct feed rows that arrived more than ``lateness`` after their event."""
+    """Streaming distinct feed rows that arrived more than ``lateness`` after their event.
+
+    Only late rows reach the de-duplication state.  Copies of a record share
+    its ``arrival_time``, so the state is kept for ``lateness`` of arrival
+    time, which assumes the stream delivers rows roughly in arrival order.
+    """
     return (feed.withColumn("arrival_ts", ntz_to_instant("arrival_time"))
             .withWatermark("arrival_ts", f"{lateness_seconds} seconds")
-            .dropDuplicates(["seq", "arrival_ts"])
             .filter(delay_micros("event_time", "arrival_time") > _lateness_micros(lateness_seconds))
+            .dropDuplicates(["seq", "arrival_ts"])
             .select("seq", "airport_id", "event_time", "arrival_time",
                     F.floor(delay_micros("event_time", "arrival_time") / 1_000_000)
                     .cast("bigint").alias("delay_seconds")))
