@@ -35,10 +35,12 @@ def with_position(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
     ``order`` must be a total order for the positions to be reproducible.
     Needs a checkpoint folder (``spark.checkpoint.dir``).
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count the range exchange may be coalesced by adaptive
+    # execution to fit the data.
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
     ordered = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
