@@ -50,3 +50,12 @@ def test_search_on_service_tables_matches_direct_search(spark):
     svc = GeoService(tables, cache=False)
     direct = country_search(svc.countries, svc.airports, svc.runways, "ar")
     assert normalise(svc.search("ar").collect()) == normalise(direct.collect())
+
+
+def test_distributed_positions_with_adaptive_partitions(spark):
+    df = spark.createDataFrame([(i % 13, i) for i in range(2000)], "g int, i int").repartition(5)
+    order = [F.desc("g"), F.col("i")]
+    got = {r.i: r.pos for r in with_position(df, order).collect()}
+    want = {r.i: r.pos for r in df.select("i", F.row_number().over(Window.orderBy(*order))
+                                          .alias("pos")).collect()}
+    assert got == want
