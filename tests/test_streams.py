@@ -133,3 +133,22 @@ def test_csv_ingest_waits_for_late_headers(spark, tmp_path):
         ("countries.csv", 2): "valid", ("countries.csv", 3): "blank_key",
         ("airports-1.csv", 2): "valid", ("airports-1.csv", 3): "unparsable",
         ("runways-1.csv", 2): "valid"}
+
+
+def test_stream_jobs_on_tables_equal_batch_jobs(spark, tmp_path):
+    from tarmac.plans import jobs
+    from tests.oracle import data_dir
+
+    base = data_dir("odd")
+    pairs = [
+        (jobs.stream_ident_counts, jobs.ident_counts),
+        (jobs.stream_airport_feed, jobs.apply_airport_feed),
+    ]
+    for i, (streamed, batch) in enumerate(pairs):
+        got = streamed(spark, base, out_dir=str(tmp_path / f"s{i}"))
+        want = batch(spark, base) if batch is not jobs.apply_airport_feed else \
+            batch(spark, base, out_dir=str(tmp_path / f"b{i}"))
+        assert normalise(got.collect()) == normalise(want.collect())
+    csv_status = jobs.stream_csv_ingest(spark, base, out_dir=str(tmp_path / "csv"))
+    assert normalise(csv_status.collect()) == normalise(jobs.ingest_csv_files(
+        spark, base, out_dir=str(tmp_path / "csv-batch")).collect())
