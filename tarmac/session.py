@@ -15,7 +15,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
     Adaptive execution stays on so that joins can switch to broadcast from
     runtime sizes, skewed join partitions are split, and small shuffle
-    partitions are coalesced.  The web UI is off.
+    partitions are coalesced.  The web UI is off.  Further settings are given
+    as keyword arguments with ``__`` in place of ``.``, for example
+    ``spark__driver__memory="16g"``.
     """
     builder = (
         SparkSession.builder.master(master)
