@@ -7,12 +7,11 @@ non-empty ``gps_code``, or a non-empty ``iata_code`` together with the same
 No pairs are ever emitted: each shared value links its ids to the smallest id
 holding it (a star, found with a partial ``min`` aggregate), so a value shared
 by a third of all rows yields one edge per id, not a quadratic number.
-Components are then found by iterative minimum-label propagation with pointer
-jumping (each round a node adopts the smallest label among its neighbours,
-then the label of its label), which converges in a number of rounds
-logarithmic in the chain lengths in practice.  Every round's labels are
-checkpointed to the shared checkpoint folder, so lineage stays short and a
-lost executor costs at most one round.
+Components are then found by alternating star steps, which turn every component
+into a star around its smallest node in a number of rounds that grows with the
+logarithm of the chain lengths.  Every round's edges are checkpointed to the
+shared checkpoint folder, so lineage stays short and a lost executor costs at
+most one round.
 """
 
 from __future__ import annotations
@@ -42,33 +41,32 @@ def link_edges(airports: DataFrame) -> DataFrame:
         F.col("id").alias("src"), F.col("root").alias("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)``: the smallest node of each component, for nodes with an edge."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m")).select(
-        "node", F.least("node", "m").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # Smallest label among the neighbours.
-        via = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"),
-                        "dst").groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
-        stepped = labels.join(via, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        # Pointer jumping: adopt the label of the label.
-        jump = stepped.alias("a").join(
-            stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        jump = jump.checkpoint(eager=True)
-        changed = jump.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jump
-        if changed == 0:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, label)``: the smallest node of each component, for nodes with an edge.
+
+    A large-star step links each node's larger neighbours to its smallest
+    neighbour, a small-star step links its smaller ones there.  Both keep the
+    components and pull nodes towards their smallest member; the steps
+    alternate until no edge changes.
+    """
+    edges = edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct().checkpoint()
+    seen = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.filter(F.col("a") != F.col("b")).distinct()
+        root = large.groupBy("a").agg(F.min("b").alias("m"))
+        edges = large.join(root, "a").select(F.explode(F.array(
+            F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))
+        )).alias("e")).select("e.*").filter(F.col("a") != F.col("b")).distinct().checkpoint()
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels
+        seen = state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
 
 
 def airport_duplicate_groups(airports: DataFrame) -> DataFrame:
