@@ -14,17 +14,18 @@ def fold(key: Column | str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % folds
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, kind: str = "double") -> DataFrame:
     """``(text, label)`` of at most ``max_rows`` labelled documents, checkpointed.
 
     The rows are those with the smallest hash of ``doc_id``, so the sample is
     the same in every run.  Only ids and labels are ranked and broadcast
     (``max_rows`` small rows); the texts are picked during the scan.  A
-    document labelled twice counts once, with its larger label.  Null ids,
+    document labelled twice counts once, with its larger label.  Labels are
+    cast to ``kind``.  Null ids,
     labels and texts take no part.
     """
     chosen = (
-        labels.select("doc_id", F.col(label).cast("double").alias("label")).na.drop()
+        labels.select("doc_id", F.col(label).cast(kind).alias("label")).na.drop()
         .groupBy("doc_id").agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     )

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import mixing, near_dedup, packing, quality, toxicity
+from tarmac.llm import language, lm_score, mixing, near_dedup, packing, quality, top_k, toxicity, warc
 from tarmac.llm.common import fold
+from tarmac.session import fresh_dir
 from tarmac.sources.tables import read_table
 
 
@@ -54,3 +55,36 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        toxicity.score(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every vector whose id is divisible by 20."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", top_k.quantised(F.col("embedding")).alias("v"))
+    return top_k.top_k(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document; one document in four is held out of training to measure accuracy."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = fold("doc_id", 4) == 2
+    model = language.fit(docs, docs.filter(~held_out))
+    return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       language.identify(F.col("text"), model).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def archived_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages to web archives, index them, and read every record back through the index."""
+    pages, folder = read_table(spark, base_dir, "pages"), out_dir or fresh_dir(spark, "archive")
+    catalogue = warc.write_index(warc.write_archives(pages, folder), folder)
+    stored = F.col("payload").isNotNull()
+    return warc.read_captures(pages, catalogue).select(
+        "page_id",
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean log score of every document's words under a two-word model of all documents."""
+    return lm_score.score_documents(read_table(spark, base_dir, "documents"))
