@@ -112,7 +112,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Words are runs of characters other than ASCII white space, A-Z in lower
     case.  Texts without words, null ones included, have 0 words and a null
-    score.  Rows that share a ``doc_id`` are scored together.
+    score.  Rows that share a ``doc_id`` are scored together, as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     words = docs.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
@@ -134,9 +134,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
                            "doc_id long, key long, n long, own double").repartition("key")
     logs = words.select("word", F.log10("n").alias("log"))
     head = F.shiftrightunsigned("key", 32)
+    # The tests stand after the aggregation and use every column, so that the exchange stays the same.
     known = (
-        held.filter(head < _OWN_SUM).groupBy("key").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("docs"))
-        .filter("docs > 1").select("key", F.log10("n").alias("log_n"), head.alias("v"), F.col("key").bitwiseAND(0xFFFFFFFF).alias("w"))
+        held.groupBy("key").agg(F.sum("n").alias("n"), F.max(head).alias("v"), F.max("own").alias("own"),
+                                (F.min("doc_id") != F.max("doc_id")).alias("shared"))
+        .filter(F.col("shared") & F.col("own").isNull() & (F.col("v") < _OWN_SUM))
+        .select("key", F.log10("n").alias("log_n"), "v", F.col("key").bitwiseAND(0xFFFFFFFF).alias("w"))
         .join(logs.select(F.col("word").alias("v"), F.col("log").alias("log_v")), "v")
         .join(logs.select(F.col("word").alias("w"), F.col("log").alias("log_w")), "w")
         .select("key", (F.col("log_n") - F.col("log_v") - F.col("log_w") + float(np.log10(total) - np.log10(BACKOFF))).alias("value"))
