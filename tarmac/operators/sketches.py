@@ -1,12 +1,10 @@
-"""Approximate counts from mergeable sketches.
+"""Estimated counts: mergeable sketches where they save work, exact counts where they do not.
 
 * Distinct identifiers per country: one HyperLogLog sketch per airport
   reference (built map-side), merged per country with ``hll_union_agg``.  Only
   one small binary sketch per airport crosses the join, never the runways.
-* Frequent identifiers: the ``approx_top_k`` frequent-items sketch, a partial
-  aggregate whose per-task sketches are merged into one; with
-  ``max_items_tracked`` above the number of distinct identifiers its counts
-  are exact, and below it the error is bounded by the sketch.
+* Frequent identifiers: plain partial-aggregate counts, which no number of
+  distinct identifiers can distort.
 * Airports per country: a plain partial-aggregate count.  Counting a key
   costs one scan, which is also what any sketch or sample would cost in Spark
   (a row sample still reads every file), so the estimate is the exact count.
@@ -14,9 +12,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.functions.positions import take_ordered
 from tarmac.operators.aggregates import airport_counts
 
 # HyperLogLog ignores empty strings, so every value gets a one-character prefix
@@ -36,16 +35,15 @@ def approx_distinct_idents(countries: DataFrame, airports: DataFrame, runways: D
         "code", "name", F.hll_sketch_estimate("sk").cast("double").alias("n_idents_est"))
 
 
-def approx_top_idents(runways: DataFrame, k: int = 10, max_items_tracked: int = 10000) -> DataFrame:
-    """``(pos, le_ident, n_runways_est)``: the k most frequent identifiers, estimated."""
-    top = runways.agg(F.call_function("approx_top_k", F.col("le_ident"), F.lit(k),
-                                      F.lit(max_items_tracked)).alias("top"))
-    items = top.select(F.explode("top").alias("e")).select(
-        F.col("e.item").alias("le_ident"), F.col("e.count").cast("double").alias("n_runways_est"))
-    ranked = items.orderBy(F.desc("n_runways_est"), F.desc("le_ident")).limit(k)
-    return ranked.select(
-        F.row_number().over(Window.orderBy(F.desc("n_runways_est"), F.desc("le_ident")))
-        .cast("bigint").alias("pos"), "le_ident", "n_runways_est")
+def approx_top_idents(runways: DataFrame, k: int = 10) -> DataFrame:
+    """``(pos, le_ident, n_runways_est)``: the k most frequent identifiers.
+
+    The counts are exact: partial aggregation shrinks the rows of a task to
+    its distinct identifiers, and no limit on those can push a frequent one out.
+    """
+    counts = runways.groupBy("le_ident").agg(F.count(F.lit(1)).cast("double").alias("n_runways_est"))
+    return take_ordered(counts, [F.desc("n_runways_est"), F.desc("le_ident")], k).select(
+        "pos", "le_ident", "n_runways_est")
 
 
 def approx_airport_counts(countries: DataFrame, airports: DataFrame) -> DataFrame:

@@ -49,9 +49,12 @@ def require_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return loaders.require_keys(t.countries, t.airports, t.runways)
 
 
-def quarantine_blank_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = GeoTables.from_parquet(spark, base_dir)
-    return loaders.quarantine_blank_keys(t.countries, t.airports, t.runways)
+def quarantine_blank_keys(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rows with blank keys to a quarantine table and return it."""
+    t, out = GeoTables.from_parquet(spark, base_dir), out_dir or fresh_dir(spark, "quarantine")
+    dropped = loaders.quarantine_blank_keys(t.countries, t.airports, t.runways)
+    loaders.write_quarantine(dropped, out)
+    return spark.read.schema(dropped.schema).parquet(out).select(*dropped.columns)
 
 
 # Joins ------------------------------------------------------------------------------
@@ -154,12 +157,18 @@ def flatten_search(spark: SparkSession, base_dir: str, term: str = "ar") -> Data
     return nesting.flatten_search(search.country_search(*_valid(spark, base_dir), term=term))
 
 
-def search_lines(spark: SparkSession, base_dir: str, term: str = "ar") -> DataFrame:
-    return text_export.search_lines(flatten_search(spark, base_dir, term))
+def search_lines(spark: SparkSession, base_dir: str, term: str = "ar", out_dir: str | None = None) -> DataFrame:
+    """Write the search result as ordered text files and return its lines."""
+    lines = text_export.search_lines(flatten_search(spark, base_dir, term)).checkpoint()
+    text_export.write_lines(lines, out_dir or fresh_dir(spark, "search-text"))
+    return lines
 
 
-def report_lines(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    return text_export.report_lines(report(spark, base_dir, k), k)
+def report_lines(spark: SparkSession, base_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Write the report as one text file and return its lines."""
+    lines = text_export.report_lines(report(spark, base_dir, k), k).checkpoint()
+    text_export.write_single_file(lines, out_dir or fresh_dir(spark, "report-text"))
+    return lines
 
 
 def batch_search(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,8 +243,21 @@ def ingest_csv_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return csv_text.read_ingested(spark, out, "status")
 
 
-def startup_report(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    return startup.start(spark, _lines(spark, base_dir), k=k).report.rows()
+def startup_report(spark: SparkSession, base_dir: str, k: int = 10, dialect: str = "standard",
+                   out_dir: str | None = None) -> DataFrame:
+    """Read the CSV lines, write the header check, key counts and report, and return the kept report.
+
+    ``startup.start`` gives a service the same results in memory instead.
+    """
+    out = out_dir or fresh_dir(spark, "startup")
+    started = startup.start(spark, _lines(spark, base_dir), k=k, dialect=dialect)
+    try:
+        for name, rows in (("headers", started.header_check), ("key_counts", started.key_counts),
+                           ("report", started.report.rows())):
+            rows.write.mode("overwrite").parquet(f"{out}/{name}")
+    finally:
+        started.stop()
+    return spark.read.parquet(f"{out}/report")
 
 
 # JSON ----------------------------------------------------------------------------------
@@ -285,9 +307,26 @@ def apply_airport_feed(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/airports")
 
 
+_services: dict[str, service.GeoService] = {}
+
+
+def kept_service(spark: SparkSession, base_dir: str) -> service.GeoService:
+    """The cached service over a folder of tables; later calls get the same one until ``release``."""
+    if base_dir not in _services:
+        _services[base_dir] = service.GeoService(GeoTables.from_parquet(spark, base_dir))
+    return _services[base_dir]
+
+
+def release(base_dir: str) -> None:
+    """Free what ``kept_service`` or ``materialize`` keeps for a folder."""
+    if base_dir in _services:
+        _services.pop(base_dir).release()
+
+
 def materialize(spark: SparkSession, base_dir: str) -> DataFrame:
-    svc = service.GeoService(GeoTables.from_parquet(spark, base_dir))
-    return svc.hierarchy
+    """Keep the tables, hierarchy and report of a folder afresh and return the hierarchy."""
+    release(base_dir)
+    return kept_service(spark, base_dir).hierarchy
 
 
 def _write_hierarchy(spark: SparkSession, base_dir: str, out: str) -> None:
@@ -304,10 +343,14 @@ def hierarchy_table_write(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 
 def hierarchy_table_search(spark: SparkSession, base_dir: str, term: str = "ar",
-                           out_dir: str | None = None) -> DataFrame:
-    """Write the partitioned hierarchy, then search it reading only matching countries."""
-    out = out_dir or fresh_dir(spark, "hierarchy")
-    _write_hierarchy(spark, base_dir, out)
+                           table_dir: str | None = None) -> DataFrame:
+    """Search the partitioned hierarchy in ``table_dir``, reading only matching countries.
+
+    Without a ``table_dir`` the table is written first.
+    """
+    out = table_dir or fresh_dir(spark, "hierarchy")
+    if table_dir is None:
+        _write_hierarchy(spark, base_dir, out)
     c, _, _ = _valid(spark, base_dir)
     return hierarchy_table.search_hierarchy_table(spark, out, c, term)
 

@@ -71,6 +71,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
     lines.orderBy("pos").select("line").write.mode("overwrite").text(path)
 
 
+def write_single_file(lines: DataFrame, path: str) -> None:
+    """Write the few ``(pos, line)`` rows of a report as one ordered text file."""
+    lines.coalesce(1).sortWithinPartitions("pos").select("line").write.mode("overwrite").text(path)
+
+
 def _report_lines_sql() -> str:
     fixed = []
     for i, (section, title, heading) in enumerate(REPORT_TITLES):

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarmac.sources.tables import read_table
+from tarmac.sources.tables import read_table, table_path
 
 BATCH_COLUMN = "batch_id"
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
@@ -25,8 +25,12 @@ def stream_parquet(spark: SparkSession, folder: str, schema: StructType,
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Stream the table file ``<base_dir>/<name>.parquet``."""
+    """Stream the table ``<base_dir>/<name>.parquet``, a file or a folder of part files."""
     schema = read_table(spark, base_dir, name).schema
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():  # raises an error if there is no such table
+        return stream_parquet(spark, table_path(base_dir, name), schema)
     return stream_parquet(spark, base_dir, schema, file_glob=f"{name}.parquet")
 
 
@@ -40,7 +44,9 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     full = f"{schema}, {BATCH_COLUMN} bigint"
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

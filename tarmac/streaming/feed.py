@@ -172,15 +172,16 @@ def current_feed_windows(spark: SparkSession, out_dir: str) -> DataFrame:
                          F.col("c.n_deletes").alias("n_deletes"))
 
 
-def late_rows(feed: DataFrame, lateness_seconds: int = 7200) -> DataFrame:
+def late_rows(feed: DataFrame, lateness_seconds: int = 7200,
+              disorder_seconds: int = 7 * 86_400) -> DataFrame:
     """Streaming distinct feed rows that arrived more than ``lateness`` after their event.
 
     Only late rows reach the de-duplication state.  Copies of a record share
-    its ``arrival_time``, so the state is kept for ``lateness`` of arrival
-    time, which assumes the stream delivers rows roughly in arrival order.
+    its ``arrival_time``, so the state is kept for ``disorder_seconds`` of
+    arrival time; rows may reach the stream that far out of arrival order.
     """
     return (feed.withColumn("arrival_ts", ntz_to_instant("arrival_time"))
-            .withWatermark("arrival_ts", f"{lateness_seconds} seconds")
+            .withWatermark("arrival_ts", f"{disorder_seconds} seconds")
             .filter(delay_micros("event_time", "arrival_time") > _lateness_micros(lateness_seconds))
             .dropDuplicates(["seq", "arrival_ts"])
             .select("seq", "airport_id", "event_time", "arrival_time",

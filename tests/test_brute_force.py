@@ -36,11 +36,11 @@ def test_fuzzy_matches_brute_force(spark):
     # Made-up countries and search terms, with misspellings, partial names,
     # surrounding spaces and accents.
     countries = spark.createDataFrame(
-        [("AR", "Arbania"), ("NR", "Narland"), ("PQ", "Papaqua"), ("PQ", "Papaqua"),
+        [("VM", "Velmora"), ("KI", "Karst Isles"), ("TQ", "Tarquen"), ("TQ", "Tarquen"),
          ("EZ", "Ezézland"), ("ZZ", "Zanzibarre (North)")], "code string, name string")
     terms = spark.createDataFrame(
-        [(1, "arbnia"), (2, "  narl "), (3, "PAPAQUA"), (4, "ezez"), (5, "xyz"), (6, "ab"),
-         (7, "(north"), (8, "zanzibare"), (9, "quaq"), (10, "")], "term_id bigint, term string")
+        [(1, "velmra"), (2, "  kars "), (3, "TARQUEN"), (4, "ezez"), (5, "xyz"), (6, "ab"),
+         (7, "(north"), (8, "zanzibare"), (9, "rque"), (10, "")], "term_id bigint, term string")
     for d, m in ((1, 3), (2, 3), (1, 1)):
         got = {tuple(r) for r in fuzzy_country_search(terms, countries, d, m).collect()}
         want = set()
