@@ -193,3 +193,11 @@ def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """
     return (text_statistics(docs, F.col("text")).withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & rules.keeps()))
+
+
+def kept_documents(docs: DataFrame, rules: DecisionList) -> DataFrame:
+    """The documents that the base rules and the list keep, with their own columns only."""
+    judged = judge(docs.select(F.struct("*").alias("_row"), "text"), rules)
+    # Spark does not move a filter below a column that is not deterministic.  Moved there, it would
+    # repeat the statistics for every place the rules use them.
+    return judged.withColumn("_at", F.monotonically_increasing_id()).filter("kept AND _at >= 0").select("_row.*")
