@@ -24,9 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and the rules learned from the labels."""
-    rules = quality.learn(docs, read_table(spark, sf_dir, "labels"))
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return quality.judge(rows, rules).filter("kept").select("row.*")
+    return quality.kept_documents(docs, quality.learn(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
