@@ -137,9 +137,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     # The tests stand after the aggregation and use every column, so that the exchange stays the same.
     known = (
         held.groupBy("key").agg(F.sum("n").alias("n"), F.max(head).alias("v"), F.max("own").alias("own"),
+                                F.max(F.col("key").bitwiseAND(0xFFFFFFFF)).alias("w"),
                                 (F.min("doc_id") != F.max("doc_id")).alias("shared"))
         .filter(F.col("shared") & F.col("own").isNull() & (F.col("v") < _OWN_SUM))
-        .select("key", F.log10("n").alias("log_n"), "v", F.col("key").bitwiseAND(0xFFFFFFFF).alias("w"))
+        .select(F.coalesce("key", F.lit(0)).alias("key"), F.log10("n").alias("log_n"), "v", "w")
         .join(logs.select(F.col("word").alias("v"), F.col("log").alias("log_v")), "v")
         .join(logs.select(F.col("word").alias("w"), F.col("log").alias("log_w")), "w")
         .select("key", (F.col("log_n") - F.col("log_v") - F.col("log_w") + float(np.log10(total) - np.log10(BACKOFF))).alias("value"))

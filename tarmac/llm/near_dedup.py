@@ -11,7 +11,7 @@ Groups are the connected components of verified links, so pairs inside a group
 that is already connected are never needed.  Where lists hold large groups,
 every member is first compared with one central member of its list only.  What
 these links leave apart is then compared in full: texts near a large connected
-group with all its members, in blocks, and the others pair by pair.
+group with each other and all its members, in blocks, and the rest pair by pair.
 """
 
 from __future__ import annotations
@@ -106,7 +106,8 @@ def _candidates(lists: DataFrame, similarity: float, central: bool) -> DataFrame
     with few edits of its own.
     """
     key = ["value", "size_class"]
-    left = lists.select(*key, F.struct("id", "n", "label", "own_class").alias("x"))
+    met = F.lit(False) if central else F.coalesce(F.arrays_overlap("x.near", "y.near"), F.lit(False))
+    left = lists.select(*key, F.struct("id", "n", "label", "own_class", *([] if central else ["near"])).alias("x"))
     if central:
         right = lists.groupBy(*key).agg(F.max(F.struct("common", "id", "n", "label", "own_class")).alias("y"))
         kept = F.col("x.id") != F.col("y.id")
@@ -116,7 +117,7 @@ def _candidates(lists: DataFrame, similarity: float, central: bool) -> DataFrame
     enough = F.least(*[_least_overlap(F.col(f"{s}.n"), similarity) for s in "xy"], F.lit(SHARED))
     return (
         left.join(right, key)
-        .filter(kept & (F.col("x.label") != F.col("y.label"))
+        .filter(kept & ~met & (F.col("x.label") != F.col("y.label"))
                 & (F.col("size_class") == F.greatest("x.own_class", "y.own_class"))
                 & (F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n") - 1e-9))
         .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
@@ -134,8 +135,8 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
 
 def _links_in_block(percent: int):
     def links(block: pa.Table) -> pa.Table:
-        """For each text of side x the most similar one of side y, if similar enough."""
-        ids, is_x = block["id"].to_numpy(), block["is_x"].to_numpy()
+        """For each text of side x its links to others of that kind on side y and the best one to a group member."""
+        ids, is_x, member = (block[c].to_numpy() for c in ("id", "is_x", "member"))
         sets = [s.values.to_numpy() for s in block["set"]]
         ys = np.flatnonzero(~is_x)
         found: list[tuple[int, int]] = []
@@ -149,36 +150,44 @@ def _links_in_block(percent: int):
                 hits = np.repeat(low - np.append(0, np.cumsum(high - low)[:-1]), high - low) + np.arange((high - low).sum())
                 common = np.bincount(owners[hits], minlength=len(ys))
                 union = sizes + len(sets[x]) - common
-                best = np.argmax(common / union)
-                if 100 * common[best] >= percent * union[best]:
+                linked = 100 * common >= percent * union
+                best = np.argmax(np.where(member[ys], common / union, -1))
+                found += [(ids[x], ids[ys[y]]) for y in np.flatnonzero(linked & ~member[ys] & (ids[ys] < ids[x]))]
+                if member[ys[best]] and linked[best]:
                     found.append((ids[x], ids[ys[best]]))
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"src": pairs[:, 0], "dst": pairs[:, 1]})
     return links
 
 
-def _links_to_large(docs: DataFrame, named: DataFrame, labels: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links from texts to large groups they share list values with, one per text and block at least if any exists."""
+def _near_large(named: DataFrame, similarity: float) -> DataFrame:
+    """``(id, target, y_count)``: texts that share enough list values with a larger group than their own."""
     key = ["value", "size_class"]
     present = named.filter("members > 0").select(*key, F.col("label").alias("target"), F.col("members").alias("y_count")).distinct()
-    near = (
+    return (
         named.join(present, key)
         .filter("label != target AND (members < y_count OR members = y_count AND label > target)")
         .groupBy("id", "n", "target", "y_count").agg(F.count(F.lit(1)).alias("shared"))
-        .filter(F.col("shared") >= F.least(_least_overlap(F.col("n"), percent / 100), F.lit(SHARED)))
+        .filter(F.col("shared") >= F.least(_least_overlap(F.col("n"), similarity), F.lit(SHARED)))
         .select("id", "target", "y_count").checkpoint()
     )
-    targets = near.groupBy("target", "y_count").agg(F.count(F.lit(1)).alias("x_count")).select(
+
+
+def _links_near_large(docs: DataFrame, near: DataFrame, labels: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between texts near the same large group, and at least one to the group for each text that has any."""
+    targets = near.groupBy("target", "y_count").agg(F.count(F.lit(1)).alias("x_count")).withColumn(
+        "y_count", F.col("x_count") + F.col("y_count")).select(
         "target", *[F.ceil(F.col(f"{s}_count") / BLOCK).cast("int").alias(f"{s}_blocks") for s in "xy"])
 
-    def dealt(texts: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(texts: DataFrame, own: str, other: str, member: bool) -> DataFrame:
         return texts.join(targets, "target").select(
-            "id", "target", F.lit(own == "x").alias("is_x"),
+            "id", "target", F.lit(own == "x").alias("is_x"), F.lit(member).alias("member"),
             F.pmod(F.xxhash64("id"), F.col(f"{own}_blocks")).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other))
 
-    sides = dealt(near.select("id", "target"), "x", "y").unionByName(
-        dealt(labels.select(F.col("node").alias("id"), F.col("label").alias("target")), "y", "x")).checkpoint()
+    near, members = near.select("id", "target"), labels.select(F.col("node").alias("id"), F.col("label").alias("target"))
+    sides = dealt(near, "x", "y", False).unionByName(dealt(near, "y", "x", False)).unionByName(
+        dealt(members, "y", "x", True)).checkpoint()
     sets = _sets_of(docs, sides.select(F.col("id").alias("doc_id")).distinct(), size)
     return sides.join(sets, "id").groupBy("target", "x", "y").applyInArrow(_links_in_block(percent), "src long, dst long")
 
@@ -231,8 +240,12 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
             lists.join(labels.withColumnRenamed("node", "id"), "id", "left")
             .withColumn("label", F.coalesce("label", "id")).join(large, "label", "left").fillna(0, ["members"]).checkpoint()
         )
-        links = links.unionByName(_links_to_large(docs, named, labels, shingle_words, percent))
-        named = named.filter("members = 0")
+        near = _near_large(named, similarity)
+        links = links.unionByName(_links_near_large(docs, near, labels, shingle_words, percent)).checkpoint()
+        # Pairs that met in a block are not candidates again.
+        named = named.filter("members = 0").join(near.groupBy("id").agg(F.collect_set("target").alias("near")), "id", "left")
+    else:
+        named = named.withColumn("near", F.lit(None).cast("array<long>"))
     found = _verified(docs, _candidates(named, similarity, False), shingle_words, percent)
     labels = connected_components(found if links is None else links.unionByName(found))
     groups = every.groupBy("digest").agg(F.min("doc_id").alias("id"))
