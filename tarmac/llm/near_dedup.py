@@ -8,8 +8,8 @@ similar texts to share ``SHARED`` of them.  Candidate pairs pass an estimate
 from the sketch of their union and are then verified on the full sets.
 
 Groups are the connected components of verified links, so pairs inside a group
-that is already connected are never needed.  Where lists hold large groups,
-every member is first compared with one central member of its list only.  What
+that is already connected are never needed.  Every text is first compared with
+one central member of each of its lists only.  What
 these links leave apart is then compared in full: texts near a large connected
 group with each other and all its members, in blocks, and the rest pair by pair.
 """
@@ -34,8 +34,6 @@ SKETCH = 64
 SHARED = 4
 #: Standard errors that a sketch estimate may fall short by.
 ERRORS = 6
-#: Members are first compared with central ones if all pairs are more than this many per list entry.
-PAIRS_PER_ENTRY = 8
 #: Connected groups from this size on are compared in blocks.
 LARGE = 64
 #: Texts in each of the two sides of a block.
@@ -77,55 +75,68 @@ def _least_overlap(n: Column, similarity: float) -> Column:
     return F.when(n <= mean, F.ceil(n * similarity - 1e-9)).otherwise(F.greatest(F.floor(drawn), F.lit(1))).cast("int")
 
 
-def _inverted_lists(texts: DataFrame, similarity: float) -> DataFrame:
-    """The list entries that can lead to a similar text; ``common`` is higher for texts whose values many share."""
-    entries = texts.select("id", "n", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
+def _list_values(texts: DataFrame, similarity: float) -> DataFrame:
+    """``(id, n, common, own_class, values)``: the sketch values of each text that can lead to a similar one.
+
+    ``common`` is higher for texts whose values many share.  Texts stay in one
+    row until lists are needed, so that labels are joined by text, not by value.
+    """
+    entries = texts.select("id", "n", F.explode("sketch").alias("value"))
     lengths = entries.groupBy("value").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
     held = (
-        entries.join(lengths, "value").groupBy("id", "n", "k")
+        entries.join(lengths, "value").groupBy("id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("v"),  # at most SKETCH values
              F.sum("length").alias("common"))
     )
     least = _least_overlap(F.col("n"), similarity)
     # Values found in one text only come first in the order, but need no entry.
-    use = F.col("k") - least + F.least(least, F.lit(SHARED)) - (F.col("k") - F.size("v"))
+    use = F.size("v") - least + F.least(least, F.lit(SHARED))
     size_class = F.floor(F.log("n") / F.log(F.lit(1 / similarity)) + 1e-9).cast("int")
-    return (
-        held.filter(use > 0).select("id", "n", "common", F.explode(F.slice("v", 1, use)).alias("v"))
-        .select("id", "n", "common", "v.value", size_class.alias("own_class"))
-        # Similar texts are of the same or of neighbouring size classes.
-        .withColumn("size_class", F.explode(F.array("own_class", F.col("own_class") + 1)))
-    )
+    return held.filter(use > 0).select(
+        "id", "n", "common", size_class.alias("own_class"), F.slice("v.value", 1, use).alias("values"))
 
 
-def _candidates(lists: DataFrame, similarity: float, central: bool) -> DataFrame:
-    """``(a, b)`` from different groups that share enough list values.
+def _entries(texts: DataFrame, own_class_only: bool = False) -> DataFrame:
+    """The inverted lists, keyed by ``value`` and ``size_class``.
 
-    If ``central``, each entry is paired with one entry of its list only, the
-    one whose values are the most common: in a group of copies, that is a text
-    with few edits of its own.
+    Similar texts are of the same or of neighbouring size classes, so a text
+    stands in the lists of its own class and, if asked for, of the next one.
     """
-    key = ["value", "size_class"]
-    met = F.lit(False) if central else F.coalesce(F.arrays_overlap("x.near", "y.near"), F.lit(False))
-    left = lists.select(*key, F.struct("id", "n", "label", "own_class", *([] if central else ["near"])).alias("x"))
-    if central:
-        right = lists.groupBy(*key).agg(F.max(F.struct("common", "id", "n", "label", "own_class")).alias("y"))
-        kept = F.col("x.id") != F.col("y.id")
-    else:
-        right = left.withColumnRenamed("x", "y")
-        kept = F.col("x.id") < F.col("y.id")
+    classes = F.array("own_class") if own_class_only else F.array("own_class", F.col("own_class") + 1)
+    return texts.withColumn("value", F.explode("values")).withColumn("size_class", F.explode(classes)).drop("values")
+
+
+def _shared_enough(met: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)`` for texts x and y that met in enough lists to be similar."""
     enough = F.least(*[_least_overlap(F.col(f"{s}.n"), similarity) for s in "xy"], F.lit(SHARED))
     return (
-        left.join(right, key)
-        .filter(kept & ~met & (F.col("x.label") != F.col("y.label"))
-                & (F.col("size_class") == F.greatest("x.own_class", "y.own_class"))
-                & (F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n") - 1e-9))
+        met.filter(F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n") - 1e-9)
         .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .agg(F.count(F.lit(1)).alias("shared"), F.max(enough).alias("enough"))
         .filter("shared >= enough").select("a", "b")
     )
 
 
+def _central_candidates(texts: DataFrame, similarity: float) -> DataFrame:
+    """Candidate pairs of each text and the one in its list whose values are the most common.
+
+    In a group of copies, that is a text with few edits of its own.
+    """
+    key = ["value", "size_class"]
+    central = _entries(texts, True).groupBy(*key).agg(F.max(F.struct("common", "id", "n")).alias("y"))
+    met = _entries(texts).select(*key, F.struct("id", "n").alias("x")).join(central, key)
+    return _shared_enough(met.filter("x.id != y.id"), similarity)
+
+
+def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
+    """Candidate pairs of texts from different groups (``label``) that have not met near a large one (``near``)."""
+    key, text = ["value", "size_class"], F.struct("id", "n", "label", "own_class", "near")
+    met = _entries(texts).select(*key, text.alias("x")).join(_entries(texts, True).select(*key, text.alias("y")), key)
+    return _shared_enough(met.filter(
+        (F.col("x.label") != F.col("y.label")) & ((F.col("x.own_class") < F.col("y.own_class")) | (F.col("x.id") < F.col("y.id")))
+        & ~F.coalesce(F.arrays_overlap("x.near", "y.near"), F.lit(False))), similarity)
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """``(id, set)``: the full shingle sets of the documents listed in ``ids.doc_id`` (distinct)."""
     ids = ids.checkpoint()
@@ -163,9 +174,10 @@ def _links_in_block(percent: int):
 def _near_large(named: DataFrame, similarity: float) -> DataFrame:
     """``(id, target, y_count)``: texts that share enough list values with a larger group than their own."""
     key = ["value", "size_class"]
-    present = named.filter("members > 0").select(*key, F.col("label").alias("target"), F.col("members").alias("y_count")).distinct()
+    present = _entries(named.filter("members > 0")).select(
+        *key, F.col("label").alias("target"), F.col("members").alias("y_count")).distinct()
     return (
-        named.join(present, key)
+        _entries(named).join(present, key)
         .filter("label != target AND (members < y_count OR members = y_count AND label > target)")
         .groupBy("id", "n", "target", "y_count").agg(F.count(F.lit(1)).alias("shared"))
         .filter(F.col("shared") >= F.least(_least_overlap(F.col("n"), similarity), F.lit(SHARED)))
@@ -225,29 +237,21 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
     every = docs.mapInArrow(_sketches(shingle_words), "doc_id long, n_shingles long, digest binary, sketch array<long>"
                             ).checkpoint()
     texts = every.filter("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
-    lists = _inverted_lists(texts, similarity).checkpoint()
-    entries = lists.count()
-    named = lists.withColumn("label", F.col("id"))
-    pairs = named.groupBy("value", "size_class").agg((F.count(F.lit(1)) * F.lit(0.5)).alias("half")).agg(
-        F.sum(2 * F.col("half") * F.col("half"))).first()[0] or 0
-    links = labels = None
-    if pairs > PAIRS_PER_ENTRY * entries:
-        links = _verified(docs, _candidates(named, similarity, True), shingle_words, percent).checkpoint()
-        labels = connected_components(links).checkpoint()
-        large = labels.groupBy("label").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") >= LARGE)
-        named = (
-            lists.join(labels.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("label", F.coalesce("label", "id")).join(large, "label", "left").fillna(0, ["members"]).checkpoint()
-        )
-        near = _near_large(named, similarity)
-        links = links.unionByName(_links_near_large(docs, near, labels, shingle_words, percent)).checkpoint()
-        # Pairs that met in a block are not candidates again.
-        named = named.filter("members = 0").join(near.groupBy("id").agg(F.collect_set("target").alias("near")), "id", "left")
-    else:
-        named = named.withColumn("near", F.lit(None).cast("array<long>"))
-    found = _verified(docs, _candidates(named, similarity, False), shingle_words, percent)
-    labels = connected_components(found if links is None else links.unionByName(found))
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")).checkpoint()
+    texts = _list_values(texts, similarity).checkpoint()
+    links = _verified(docs, _central_candidates(texts, similarity), shingle_words, percent).checkpoint()
+    labels = connected_components(links).checkpoint()
+    large = labels.groupBy("label").agg(F.count(F.lit(1)).alias("members")).filter(F.col("members") >= LARGE)
+    named = (
+        texts.join(labels.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("label", F.coalesce("label", "id")).join(large, "label", "left").fillna(0, ["members"]).checkpoint()
+    )
+    near = _near_large(named, similarity)
+    links = links.unionByName(_links_near_large(docs, near, labels, shingle_words, percent)).checkpoint()
+    # Pairs that met in a block are not candidates again.
+    rest = named.filter("members = 0").join(near.groupBy("id").agg(F.collect_set("target").alias("near")), "id", "left")
+    found = _verified(docs, _candidates(rest, similarity), shingle_words, percent)
+    labels = connected_components(links.unionByName(found))
     groups = every.groupBy("digest").agg(F.min("doc_id").alias("id"))
     groups = groups.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn(
         "id", F.coalesce("label", "id"))

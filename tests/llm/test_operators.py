@@ -39,7 +39,6 @@ def brute_groups(rows, size, percent):
 @pytest.mark.parametrize("large", [2, 64])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, large):
     monkeypatch.setattr(near_dedup, "LARGE", large)
-    monkeypatch.setattr(near_dedup, "PAIRS_PER_ENTRY", 0 if large == 2 else 8)
     base, rng, rows = words(1, 120).split(), random.Random(2), [(0, None), (1, ""), (2, "one"), (3, "ONE"), (4, "one two")]
     for i in range(5, 45):
         copy = list(base)
