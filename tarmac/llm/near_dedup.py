@@ -84,7 +84,8 @@ def _list_values(texts: DataFrame, similarity: float) -> DataFrame:
     entries = texts.select("id", "n", F.explode("sketch").alias("value"))
     lengths = entries.groupBy("value").agg(F.count(F.lit(1)).alias("length")).filter("length > 1")
     held = (
-        entries.join(lengths, "value").groupBy("id", "n")
+        # Each text's values come from all over: plain rows are smaller to move than lists of one.
+        entries.join(lengths, "value").repartition("id").groupBy("id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("v"),  # at most SKETCH values
              F.sum("length").alias("common"))
     )
@@ -96,13 +97,13 @@ def _list_values(texts: DataFrame, similarity: float) -> DataFrame:
         "id", "n", "common", size_class.alias("own_class"), F.slice("v.value", 1, use).alias("values"))
 
 
-def _entries(texts: DataFrame, own_class_only: bool = False) -> DataFrame:
+def _entries(texts: DataFrame, *steps: int) -> DataFrame:
     """The inverted lists, keyed by ``value`` and ``size_class``.
 
-    Similar texts are of the same or of neighbouring size classes, so a text
-    stands in the lists of its own class and, if asked for, of the next one.
+    Similar texts are of the same or of neighbouring size classes.  A text
+    stands in the lists of the classes that lie ``steps`` from its own.
     """
-    classes = F.array("own_class") if own_class_only else F.array("own_class", F.col("own_class") + 1)
+    classes = F.array(*[F.col("own_class") + step for step in steps])
     return texts.withColumn("value", F.explode("values")).withColumn("size_class", F.explode(classes)).drop("values")
 
 
@@ -123,15 +124,16 @@ def _central_candidates(texts: DataFrame, similarity: float) -> DataFrame:
     In a group of copies, that is a text with few edits of its own.
     """
     key = ["value", "size_class"]
-    central = _entries(texts, True).groupBy(*key).agg(F.max(F.struct("common", "id", "n")).alias("y"))
-    met = _entries(texts).select(*key, F.struct("id", "n").alias("x")).join(central, key)
+    central = _entries(texts, 0).groupBy(*key).agg(F.max(F.struct("common", "id", "n")).alias("y")).withColumn(
+        "size_class", F.explode(F.array("size_class", F.col("size_class") - 1)))
+    met = _entries(texts, 0).select(*key, F.struct("id", "n").alias("x")).join(central, key)
     return _shared_enough(met.filter("x.id != y.id"), similarity)
 
 
 def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
     """Candidate pairs of texts from different groups (``label``) that have not met near a large one (``near``)."""
     key, text = ["value", "size_class"], F.struct("id", "n", "label", "own_class", "near")
-    met = _entries(texts).select(*key, text.alias("x")).join(_entries(texts, True).select(*key, text.alias("y")), key)
+    met = _entries(texts, 0, 1).select(*key, text.alias("x")).join(_entries(texts, 0).select(*key, text.alias("y")), key)
     return _shared_enough(met.filter(
         (F.col("x.label") != F.col("y.label")) & ((F.col("x.own_class") < F.col("y.own_class")) | (F.col("x.id") < F.col("y.id")))
         & ~F.coalesce(F.arrays_overlap("x.near", "y.near"), F.lit(False))), similarity)
@@ -174,10 +176,10 @@ def _links_in_block(percent: int):
 def _near_large(named: DataFrame, similarity: float) -> DataFrame:
     """``(id, target, y_count)``: texts that share enough list values with a larger group than their own."""
     key = ["value", "size_class"]
-    present = _entries(named.filter("members > 0")).select(
+    present = _entries(named.filter("members > 0"), -1, 0, 1).select(
         *key, F.col("label").alias("target"), F.col("members").alias("y_count")).distinct()
     return (
-        _entries(named).join(present, key)
+        _entries(named, 0).join(present, key)
         .filter("label != target AND (members < y_count OR members = y_count AND label > target)")
         .groupBy("id", "n", "target", "y_count").agg(F.count(F.lit(1)).alias("shared"))
         .filter(F.col("shared") >= F.least(_least_overlap(F.col("n"), similarity), F.lit(SHARED)))
