@@ -8,7 +8,7 @@ inherits from the nearest directory above it that has a licence file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Usual notices, by SPDX licence identifier.
@@ -28,16 +28,21 @@ _NOTICE = r"(?i)\b(licen[cs]e|copyright|public domain)"
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
 
+def _key(notice: str) -> Column:
+    """Stands for a notice in joins and groups, so that long texts do not travel with each of their terms."""
+    return F.unhex(F.md5(notice))
+
+
 def _weights(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, F.explode(F.regexp_extract_all(F.lower("notice"), F.lit(r"[\p{L}\p{N}]+"), 0)).alias("term")
                         ).groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def match_notices(notices: DataFrame, templates: dict[str, str], least: float = 0.75) -> DataFrame:
-    """``(notice, licence, score)``: the closest template of each distinct ``notice`` with a cosine of ``least`` or more."""
-    notices = notices.select("notice").distinct()
+    """``(key, licence, score)``: the closest template of each distinct ``notice`` with a cosine of ``least`` or more."""
+    notices = notices.select(_key("notice").alias("key"), "notice").dropDuplicates(["key"])
     known = notices.sparkSession.createDataFrame(list(templates.items()), "licence string, notice string")
-    terms, known = _weights(notices, "notice"), _weights(known, "licence")
+    terms, known = _weights(notices, "key").checkpoint(), _weights(known, "licence")
     df = terms.select("term").unionByName(known.select("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     total = notices.agg((F.count(F.lit(1)) + len(templates)).alias("total"))
 
@@ -49,14 +54,14 @@ def match_notices(notices: DataFrame, templates: dict[str, str], least: float =
     def norms(rows: DataFrame, key: str) -> DataFrame:
         return rows.groupBy(key).agg(F.sqrt(F.sum(F.col(f"{key}_w") * F.col(f"{key}_w"))).alias(f"{key}_norm"))
 
-    terms, known = scaled(terms, "notice"), scaled(known, "licence")
+    terms, known = scaled(terms, "key"), scaled(known, "licence")
     scores = (
-        terms.join(known, "term").groupBy("notice", "licence").agg(F.sum(F.col("notice_w") * F.col("licence_w")).alias("dot"))
-        .join(norms(terms, "notice"), "notice").join(norms(known, "licence"), "licence")
-        .select("notice", "licence", F.round(F.col("dot") / F.col("notice_norm") / F.col("licence_norm"), 9).alias("score"))
+        terms.join(known, "term").groupBy("key", "licence").agg(F.sum(F.col("key_w") * F.col("licence_w")).alias("dot"))
+        .join(norms(terms, "key"), "key").join(norms(known, "licence"), "licence")
+        .select("key", "licence", F.round(F.col("dot") / F.col("key_norm") / F.col("licence_norm"), 9).alias("score"))
     )
-    return scores.filter(F.col("score") >= least).groupBy("notice").agg(
-        F.max_by(F.struct("licence", "score"), F.struct("score", "licence")).alias("m")).select("notice", "m.*")
+    return scores.filter(F.col("score") >= least).groupBy("key").agg(
+        F.max_by(F.struct("licence", "score"), F.struct("score", "licence")).alias("m")).select("key", "m.*")
 
 
 def file_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.75) -> DataFrame:
@@ -70,7 +75,7 @@ def file_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, least
     lines = F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(_NOTICE))
     notices = files.filter(F.col("text").rlike(_NOTICE)).select("path", F.explode(F.array_distinct(F.when(
         F.col("path").rlike(_LICENCE_FILE), F.array_append(lines, F.col("text"))).otherwise(lines))).alias("notice")).checkpoint()
-    own = notices.join(match_notices(notices, templates, least), "notice").groupBy("path").agg(
+    own = notices.select("path", _key("notice").alias("key")).join(match_notices(notices, templates, least), "key").groupBy("path").agg(
         F.max_by(F.struct("licence", "score"), F.struct("score", "licence")).alias("m")).select(
         "path", "m.*").checkpoint()
 
