@@ -22,9 +22,13 @@ so a term asked very often is matched once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.search import country_substring_index
+
 
 # Leading or trailing white space, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -51,7 +55,7 @@ def _pieces(t: Column, parts: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), piece)
 
 
-def substring_positions(countries: DataFrame) -> DataFrame:
+def substring_positions(countries: DataFrame, normalise: Callable[[Column], Column] = normalise) -> DataFrame:
     """``(key, code, name, text, s)``: every substring of the normalised name and code.
 
     ``s`` is the 1-based start of the substring in ``text``.  The index grows
@@ -90,15 +94,19 @@ def local_distance(t: Column, text: Column, start: Column, max_distance: int) ->
 
 
 def fuzzy_country_search(terms: DataFrame, countries: DataFrame, max_distance: int = 1,
-                         min_length: int = 3) -> DataFrame:
-    """``(term_id, code, name, distance)`` for every term and country within the bound."""
+                         min_length: int = 3,
+                         normalise: Callable[[Column], Column] = normalise) -> DataFrame:
+    """``(term_id, code, name, distance)`` for every term and country within the bound.
+
+    ``normalise`` is applied to terms, names and codes before they are compared.
+    """
     named = terms.select("term_id", normalise(F.col("term")).alias("t")).filter(
         F.length("t") >= min_length)
     distinct_terms = named.select("t").distinct()
     pieces = distinct_terms.select(
         "t", F.explode(_pieces(F.col("t"), max_distance + 1)).alias("p")).select(
         "t", F.col("p.key").alias("key"), F.col("p.off").alias("off")).distinct()
-    hits = pieces.join(substring_positions(countries), "key")
+    hits = pieces.join(substring_positions(countries, normalise), "key")
     scored = hits.select(
         "t", "code", "name",
         local_distance(F.col("t"), F.col("text"), F.col("s") - F.col("off"), max_distance)
@@ -106,3 +114,32 @@ def fuzzy_country_search(terms: DataFrame, countries: DataFrame, max_distance: i
         F.col("distance").isNotNull())
     return named.join(scored, "t").select(
         "term_id", "code", "name", F.col("distance").cast("bigint"))
+
+
+def fold(c: Column) -> Column:
+    """Lower-cased, without characters up to U+0020 at both ends."""
+    return F.lower(F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", ""))
+
+
+def search_term_top(terms: DataFrame, countries: DataFrame, k: int = 10, max_distance: int = 1,
+                    min_length: int = 3) -> DataFrame:
+    """``(week_start, pos, term, n_asked, n_exact, n_fuzzy)``: each week's most asked terms and what they find.
+
+    Weeks start on Monday.  ``n_exact`` countries hold the term literally,
+    ``n_fuzzy`` within ``max_distance`` edits (0 for terms under ``min_length``
+    characters).  Terms and countries are compared after ``fold``.  Only the
+    terms that reach a week's top are looked up.
+    """
+    week = F.to_date(F.date_trunc("week", F.to_date("asked_at"))).alias("week_start")
+    asked = terms.select(week, fold(F.col("term")).alias("term")).groupBy("week_start", "term").agg(
+        F.count(F.lit(1)).alias("n_asked"))
+    order = Window.partitionBy("week_start").orderBy(F.desc("n_asked"), F.desc("term"))
+    top = asked.withColumn("pos", F.row_number().over(order).cast("bigint")).filter(F.col("pos") <= k)
+    looked_up = top.select("term").distinct()
+    exact = looked_up.join(country_substring_index(countries, fold).withColumnRenamed("key", "term"), "term").groupBy(
+        "term").agg(F.count(F.lit(1)).alias("n_exact"))
+    near = fuzzy_country_search(looked_up.select(F.col("term").alias("term_id"), "term"), countries, max_distance,
+                                min_length, fold).groupBy(F.col("term_id").alias("term")).agg(
+        F.count(F.lit(1)).alias("n_fuzzy"))
+    return top.join(exact, "term", "left").join(near, "term", "left").fillna(0, ["n_exact", "n_fuzzy"]).select(
+        "week_start", "pos", "term", "n_asked", "n_exact", "n_fuzzy")

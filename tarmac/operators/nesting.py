@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.positions import with_position
 from tarmac.operators.aggregates import country_rows
 from tarmac.sources.loaders import VALID_TABLES_SQL
 
@@ -100,19 +101,26 @@ def order_hierarchy(nested: DataFrame, countries: DataFrame) -> DataFrame:
     return nested.join(keys, ["code", "name"]).select("pos", "code", "name", "airports").orderBy("pos")
 
 
-def flatten_search(nested: DataFrame) -> DataFrame:
-    """Unnest to one row per runway, runway-less airport and airport-less country.
+def flatten_search(by_airport: DataFrame) -> DataFrame:
+    """One row per runway, runway-less airport and airport-less country, from one row per airport.
 
-    ``airport_pos`` and ``runway_pos`` are 0-based list positions, null where
-    the child is absent.
+    ``by_airport`` is the search at airport grain
+    (``tarmac.operators.search.search_airport_grain``).  ``airport_pos`` and
+    ``runway_pos`` are 0-based positions within the country and the airport,
+    null where the child is absent.  All airports are numbered together and
+    each country's first number is subtracted, so no list holds a whole country.
     """
-    a = nested.select("code", "name", F.posexplode_outer("airports").alias("airport_pos", "airport"))
-    r = a.select("code", "name", "airport_pos", "airport",
-                 F.posexplode_outer("airport.runways").alias("runway_pos", "runway"))
-    return r.select(
-        "code", "name", F.col("airport_pos").cast("bigint"),
-        F.col("airport.id").alias("airport_id"), F.col("airport.name").alias("airport_name"),
-        F.col("airport.iata_code").alias("iata_code"),
+    country = ["code", "name"]
+    airport = ["airport_id", "airport_name", "iata_code", "iso_country"]
+    numbered = with_position(by_airport, [F.col(c) for c in country + airport])
+    first = numbered.groupBy(F.col("code").alias("_code"), F.col("name").alias("_name")).agg(
+        F.min("pos").alias("first"))
+    same = (F.col("code") == F.col("_code")) & F.col("name").eqNullSafe(F.col("_name"))
+    placed = numbered.join(first, same).select(
+        *country, *airport, "runways",
+        F.when(F.col("airport_id").isNotNull(), F.col("pos") - F.col("first")).alias("airport_pos"))
+    return placed.select("*", F.posexplode_outer("runways").alias("runway_pos", "runway")).select(
+        *country, "airport_pos", "airport_id", "airport_name", "iata_code",
         F.col("runway_pos").cast("bigint"),
         F.col("runway.id").alias("runway_id"), F.col("runway.surface").alias("surface"),
         F.col("runway.le_ident").alias("le_ident"),

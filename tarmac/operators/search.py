@@ -109,15 +109,20 @@ def batch_search(terms: DataFrame, countries: DataFrame, airports: DataFrame,
 
 def search_match_counts(terms: DataFrame, countries: DataFrame, airports: DataFrame,
                         runways: DataFrame) -> DataFrame:
-    """Per logged term: matching countries, airport pairs and hierarchy rows (0 if none)."""
+    """Per logged term: matching countries, airport pairs and hierarchy rows (0 if none).
+
+    Figures are summed once per distinct upper-cased term and then joined to the log.
+    """
     stats = country_stats(countries, airports, runways).select(
         "code", "name", "n_airports", "n_leaf_rows")
-    per_term = (term_matches(terms, countries).join(stats, ["code", "name"])
-                .groupBy("term_id").agg(
-                    F.count(F.lit(1)).alias("n_countries"),
-                    F.sum("n_airports").alias("n_airports"),
-                    F.sum("n_leaf_rows").alias("n_leaf_rows")))
-    return terms.select("term_id").join(per_term, "term_id", "left").select(
+    asked = terms.select("term_id", F.upper("term").alias("key"))
+    per_key = (asked.select("key").distinct().join(country_substring_index(countries), "key")
+               .join(stats, ["code", "name"])
+               .groupBy("key").agg(
+                   F.count(F.lit(1)).alias("n_countries"),
+                   F.sum("n_airports").alias("n_airports"),
+                   F.sum("n_leaf_rows").alias("n_leaf_rows")))
+    return asked.join(per_key, "key", "left").select(
         "term_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("n_countries", "n_airports", "n_leaf_rows")])

@@ -15,16 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.joins import HIERARCHY_COLUMNS
+from tarmac.operators.feed import APPLY_AIRPORT_FEED_SQL
+from tarmac.operators.joins import HIERARCHY_COLUMNS, HIERARCHY_SQL, join_hierarchy
 from tarmac.operators.search import match_countries
 
 HIERARCHY_SCHEMA = ", ".join(f"{c} string" for c in HIERARCHY_COLUMNS)
 
 
 def write_hierarchy_table(hierarchy: DataFrame, path: str, rows_per_code: DataFrame | None = None,
-                          rows_per_file: int = 1_000_000) -> None:
+                          rows_per_file: int = 1_000_000, replace: str = "static") -> None:
     """Write ``hierarchy`` partitioned by ``country_code``, replacing the table.
 
+    With ``replace="dynamic"`` only the countries that ``hierarchy`` holds are replaced.
+
     Each code is spread over ``ceil(rows / rows_per_file)`` tasks (at least
     one): a small country becomes one file, a country holding a large share of
     the rows is written by many tasks in parallel.  ``rows_per_code``
@@ -43,6 +46,7 @@ def write_hierarchy_table(hierarchy: DataFrame, path: str, rows_per_code: DataFr
      .repartition(F.col("country_code"), bucket)
      .select(*HIERARCHY_COLUMNS)
      .write.mode("overwrite")
+     .option("partitionOverwriteMode", replace)
      .option("maxRecordsPerFile", rows_per_file)
      .partitionBy("country_code")
      .parquet(path))
@@ -52,6 +56,33 @@ def read_hierarchy_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HIERARCHY_SCHEMA).parquet(path).select(*HIERARCHY_COLUMNS)
 
 
+def _digests(hierarchy: DataFrame) -> DataFrame:
+    """``(country_code, n, digest)``: what tells two versions of a country apart, whatever the row order."""
+    return hierarchy.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*[F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in HIERARCHY_COLUMNS])
+              .cast("decimal(20,0)")).alias("digest"))
+
+
+def refresh_hierarchy_table(path: str, countries: DataFrame, airports: DataFrame, runways: DataFrame,
+                            touched_codes: DataFrame) -> None:
+    """Bring the written table up to date with the valid tables, rewriting only countries that changed.
+
+    ``touched_codes`` (``code``) lists the countries that may have changed.
+    Their rows are joined anew and compared with the written ones by digest;
+    folders of all other countries, and of those found equal, stay as they are.
+    """
+    codes = touched_codes.select("code").distinct()
+    near = countries.join(codes, "code", "left_semi")
+    rows = join_hierarchy(
+        near, airports.join(codes, airports["iso_country"] == codes["code"], "left_semi"), runways).checkpoint()
+    written = read_hierarchy_table(countries.sparkSession, path).join(
+        codes.withColumnRenamed("code", "country_code"), "country_code", "left_semi")
+    changed = _digests(rows).join(_digests(written), ["country_code", "n", "digest"], "left_anti").select(
+        "country_code", "n").checkpoint()
+    write_hierarchy_table(rows.join(changed, "country_code", "left_semi"), path, changed, replace="dynamic")
+
+
 def search_hierarchy_table(spark: SparkSession, path: str, countries: DataFrame,
                            term: str = "ar") -> DataFrame:
     """Search leaf rows from the partitioned table, reading only matching codes.
@@ -66,3 +97,6 @@ def search_hierarchy_table(spark: SparkSession, path: str, countries: DataFrame,
     table = read_hierarchy_table(spark, path)
     hit = (table["country_code"] == matched["_code"]) & (table["country_name"] == matched["_name"])
     return table.join(matched, hit, "left_semi")
+
+
+REFRESHED_HIERARCHY_SQL = HIERARCHY_SQL.replace("FROM airports\n", f"FROM ({APPLY_AIRPORT_FEED_SQL})\n")

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import (aggregates, components, feed, fuzzy, joins, nesting, quality,
-                              ranking, search, sketches)
+from tarmac.operators import (aggregates, components, feed, fuzzy, history, joins, nearest, nesting,
+                              profile, quality, ranking, search, sketches)
 from tarmac.plans.report import build_report
 from tarmac.plans import hierarchy_table, service, startup
 from tarmac.session import fresh_dir, shared_dir
@@ -154,7 +154,7 @@ def search_airport_grain(spark: SparkSession, base_dir: str, term: str = "ar") -
 
 
 def flatten_search(spark: SparkSession, base_dir: str, term: str = "ar") -> DataFrame:
-    return nesting.flatten_search(search.country_search(*_valid(spark, base_dir), term=term))
+    return nesting.flatten_search(search.search_airport_grain(*_valid(spark, base_dir), term=term))
 
 
 def search_lines(spark: SparkSession, base_dir: str, term: str = "ar", out_dir: str | None = None) -> DataFrame:
@@ -211,6 +211,10 @@ def duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.duplicate_rows(_raw(spark, base_dir))
 
 
+def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.column_profile(_raw(spark, base_dir))
+
+
 def repeated_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.repeated_keys(_raw(spark, base_dir))
 
@@ -245,12 +249,19 @@ def ingest_csv_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 def startup_report(spark: SparkSession, base_dir: str, k: int = 10, dialect: str = "standard",
                    out_dir: str | None = None) -> DataFrame:
-    """Read the CSV lines, write the header check, key counts and report, and return the kept report.
+    """The start-up report over the table of CSV lines (see ``report_from_lines``)."""
+    return report_from_lines(_lines(spark, base_dir), k, dialect, out_dir)
+
 
+def report_from_lines(lines: DataFrame, k: int = 10, dialect: str = "standard", out_dir: str | None = None) -> DataFrame:
+    """Write the header check, key counts and report of CSV lines, and return the kept report.
+
+    For files on disk, take the lines from ``csv_files.read_csv_files``.
     ``startup.start`` gives a service the same results in memory instead.
     """
+    spark = lines.sparkSession
     out = out_dir or fresh_dir(spark, "startup")
-    started = startup.start(spark, _lines(spark, base_dir), k=k, dialect=dialect)
+    started = startup.start(spark, lines, k=k, dialect=dialect)
     try:
         for name, rows in (("headers", started.header_check), ("key_counts", started.key_counts),
                            ("report", started.report.rows())):
@@ -355,6 +366,39 @@ def hierarchy_table_search(spark: SparkSession, base_dir: str, term: str = "ar",
     return hierarchy_table.search_hierarchy_table(spark, out, c, term)
 
 
+def hierarchy_table_refresh(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Apply the airport change feed to the hierarchy in ``table_dir`` and return the table.
+
+    Without a ``table_dir`` the table is written first.
+    """
+    out = table_dir or fresh_dir(spark, "hierarchy")
+    if table_dir is None:
+        _write_hierarchy(spark, base_dir, out)
+    airports, feed_df = read_table(spark, base_dir, "airports"), read_table(spark, base_dir, "airport_feed")
+    c, _, r = _valid(spark, base_dir)
+    won = feed.winners(feed_df).checkpoint()
+    touched = won.select(F.col("w.iso_country").alias("code")).unionByName(
+        airports.join(won, airports["id"] == won["airport_id"], "left_semi").select(F.col("iso_country").alias("code")))
+    merged = loaders.load_airports(feed.merge_winners(airports, won))
+    hierarchy_table.refresh_hierarchy_table(out, c, merged, r, touched)
+    return hierarchy_table.read_hierarchy_table(spark, out)
+
+
+# Airports over time --------------------------------------------------------------------------
+
+def airport_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.airport_history(read_table(spark, base_dir, "airports"), read_table(spark, base_dir, "airport_feed"))
+
+
+def country_counts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.country_counts_daily(
+        load_countries(spark, base_dir), read_table(spark, base_dir, "airports"), read_table(spark, base_dir, "airport_feed"))
+
+
+def nearest_scheduled_airport(spark: SparkSession, base_dir: str) -> DataFrame:
+    return nearest.nearest_scheduled_airport(read_table(spark, base_dir, "airports"))
+
+
 # Sketches, fuzzy lookup and duplicate groups ------------------------------------------------
 
 def approx_distinct_idents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,6 +422,12 @@ def fuzzy_country_search(spark: SparkSession, base_dir: str, max_distance: int =
     return fuzzy.fuzzy_country_search(terms, c, max_distance, min_length)
 
 
+def search_term_top(spark: SparkSession, base_dir: str, k: int = 10, max_distance: int = 1,
+                    min_length: int = 3) -> DataFrame:
+    return fuzzy.search_term_top(read_table(spark, base_dir, "search_terms"), load_countries(spark, base_dir),
+                                 k, max_distance, min_length)
+
+
 def airport_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     shared_dir(spark)
     return components.airport_duplicate_groups(read_table(spark, base_dir, "airports"))
@@ -398,11 +448,14 @@ def stream_ident_counts(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def stream_airport_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge what has arrived since the last run and write the airport table that results."""
     out, cp = _stream_dirs(spark, "feed-stream", out_dir)
     feed_stream = stream_table(spark, base_dir, "airport_feed")
     run_to_end(stream_feed.start_rejects(feed_stream, out, f"{cp}/rejects"))
     run_to_end(stream_feed.start_winners(feed_stream, out, f"{cp}/winners"))
-    return stream_feed.merged_airports(spark, read_table(spark, base_dir, "airports"), out)
+    merged = stream_feed.merged_airports(spark, read_table(spark, base_dir, "airports"), out)
+    merged.write.mode("overwrite").parquet(f"{out}/airports")
+    return spark.read.parquet(f"{out}/airports")
 
 
 def stream_airport_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -416,9 +469,8 @@ def stream_airport_counts(spark: SparkSession, base_dir: str, out_dir: str | Non
 def stream_feed_windows(spark: SparkSession, base_dir: str, lateness_seconds: int = 7200,
                         out_dir: str | None = None) -> DataFrame:
     out, cp = _stream_dirs(spark, "feed-hours", out_dir)
-    feed_stream = stream_table(spark, base_dir, "airport_feed")
-    run_to_end(stream_feed.start_feed_windows(feed_stream, out, f"{cp}/hours", lateness_seconds))
-    run_to_end(stream_feed.start_closed_hours(feed_stream, out, f"{cp}/closed", lateness_seconds))
+    run_to_end(stream_feed.start_feed_windows(
+        stream_table(spark, base_dir, "airport_feed"), out, f"{cp}/hours", lateness_seconds))
     return stream_feed.current_feed_windows(spark, out)
 
 

@@ -59,11 +59,6 @@ def ntz_to_instant(name: str) -> Column:
     return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{name}`)"))
 
 
-def instant_to_ntz(name: str) -> Column:
-    """Back from the UTC ``timestamp`` column ``name`` to the zone-less wall-clock value."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros(`{name}`), {_EPOCH})")
-
-
 def delay_micros(early: str, late: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, {early}, {late})")
 

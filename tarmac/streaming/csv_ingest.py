@@ -18,6 +18,7 @@ counted twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,14 +40,12 @@ def _ingest_batch(spark: SparkSession, out_dir: str, batch: DataFrame, batch_id:
     waiting = (read_log(spark, f"{out_dir}/pending", LINE_SCHEMA)
                .filter(F.col("batch_id") == batch_id - 1).drop("batch_id"))
     todo = csv_text.data_lines(lines).unionByName(waiting)
-    parsed = csv_text.parse_data_lines(todo, known)
-    status = csv_text.classify_parsed(parsed)
-    write_batch(status, f"{out_dir}/status", batch_id)
-    for kind in csv_text.KINDS:
-        write_batch(csv_text.valid_rows(parsed, kind), f"{out_dir}/{kind}", batch_id)
-    rejected = parsed.join(status.filter(F.col("status") != "valid"), ["file", "line_no", "kind"])
-    write_batch(rejected.select("file", "line_no", "kind", "status", "text"),
-                f"{out_dir}/quarantine", batch_id)
+    parsed = csv_text.with_status(csv_text.parse_data_lines(todo, known)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, rows in csv_text.ingested_tables(parsed).items():
+            write_batch(rows, f"{out_dir}/{name}", batch_id)
+    finally:
+        parsed.unpersist()
     write_batch(todo.join(known, "file", "left_anti"), f"{out_dir}/pending", batch_id)
 
 

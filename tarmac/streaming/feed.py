@@ -15,19 +15,21 @@ changed winners alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import feed as feed_ops
-from tarmac.streaming.common import (delay_micros, instant_to_ntz, ntz_to_instant, read_log,
-                                     write_batch)
+from tarmac.streaming.common import delay_micros, ntz_to_instant, read_log, write_batch
 
 WINNERS = "winners"
 COUNTS = "counts"
 WINNER_SCHEMA = ("airport_id string, w struct<event_time:timestamp_ntz,seq:bigint,op:string,"
                  "name:string,iso_country:string,type:string,iata_code:string>")
 COUNT_SCHEMA = "iso_country string, n_airports bigint"
+CHANGE_SCHEMA = "seq bigint, op string, window_start timestamp_ntz, iso_country string"
 
 
 def _start(df: DataFrame, checkpoint_dir: str, available_now: bool, sink, mode: str = "update"):
@@ -126,50 +128,66 @@ def _lateness_micros(lateness_seconds: int) -> int:
     return lateness_seconds * 1_000_000
 
 
-def hourly_changes(feed: DataFrame, lateness_seconds: int = 7200) -> DataFrame:
-    """Streaming hourly upsert/delete counts per country, dropping rows that arrive too late.
+def _hour(name: str) -> Column:
+    """The zone-less timestamp column ``name`` truncated to the hour."""
+    epoch = "timestamp_ntz'1970-01-01 00:00:00'"
+    hours = f"CAST(floor(timestampdiff(MICROSECOND, {epoch}, {name}) / 3600000000) AS INT)"
+    return F.expr(f"timestampadd(HOUR, {hours}, {epoch})")
 
-    A row counts when it arrives at most ``lateness`` after its event time.
-    The event-time watermark uses the same bound, so an hour's counts stop
-    changing once the watermark passes its end, and de-duplication state
-    (copies share ``seq`` and ``event_time``) is dropped with it.
-    """
-    used = (feed_ops.used(feed)
-            .withColumn("event_ts", ntz_to_instant("event_time"))
-            .withWatermark("event_ts", f"{lateness_seconds} seconds")
-            .dropDuplicates(["seq", "event_ts"])
-            .filter(delay_micros("event_time", "arrival_time") <= _lateness_micros(lateness_seconds)))
-    return used.groupBy(F.window("event_ts", "1 hour"), "iso_country").agg(
+
+def _hourly_totals(changes: DataFrame) -> DataFrame:
+    return changes.select("seq", "op", "window_start", "iso_country").distinct().groupBy(
+        "window_start", "iso_country").agg(
         F.count(F.when(F.col("op") == "upsert", 1)).alias("n_upserts"),
-        F.count(F.when(F.col("op") == "delete", 1)).alias("n_deletes"),
-    ).select(F.col("window.start").alias("window_ts"), "iso_country", "n_upserts", "n_deletes")
+        F.count(F.when(F.col("op") == "delete", 1)).alias("n_deletes"))
 
 
 def start_feed_windows(feed: DataFrame, out_dir: str, checkpoint_dir: str,
                        lateness_seconds: int = 7200, available_now: bool = True) -> StreamingQuery:
-    """Log updated hourly counts per batch (``<out_dir>/hours/batch_id=<n>``)."""
-    return _start(hourly_changes(feed, lateness_seconds), checkpoint_dir, available_now,
-                  lambda df, batch_id: write_batch(df, f"{out_dir}/hours", batch_id))
+    """Count upserts and deletes per country and hour, leaving out rows that arrive too late.
 
+    A row counts when it arrives at most ``lateness`` after its event time.
+    Each batch logs its counted rows (``changes``) and the latest arrival
+    (``progress``).  Hours whose end plus ``lateness`` that arrival has reached
+    are written once to ``closed``.  The bound is on arrival times, which an
+    event-time watermark cannot express.  A batch reads only logs up to its own,
+    so one that is replayed after a stop writes the same rows again.
+    """
+    spark = feed.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.agg(F.max("arrival_time").alias("latest")), f"{out_dir}/progress", batch_id)
+        in_time = feed_ops.used(batch).filter(
+            delay_micros("event_time", "arrival_time") <= _lateness_micros(lateness_seconds))
+        write_batch(in_time.select("seq", "op", _hour("event_time").alias("window_start"), "iso_country").distinct(),
+                    f"{out_dir}/changes", batch_id)
+        reached = read_log(spark, f"{out_dir}/progress", "latest timestamp_ntz").filter(F.col("batch_id") <= batch_id)
+        latest, before = reached.agg(
+            F.max("latest"), F.max(F.when(F.col("batch_id") < batch_id, F.col("latest")))).first()
+        # Compared with the plain column, so that the Parquet scan skips row groups of other hours.
+        wait = datetime.timedelta(hours=1, seconds=lateness_seconds)
+        newly_closed = F.lit(False) if latest is None else F.col("window_start") <= _ntz(latest - wait)
+        if before is not None:
+            newly_closed &= F.col("window_start") > _ntz(before - wait)
+        changes = read_log(spark, f"{out_dir}/changes", CHANGE_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        write_batch(_hourly_totals(changes.filter(newly_closed)), f"{out_dir}/closed", batch_id)
+
+    return _start(feed, checkpoint_dir, available_now, sink, mode="append")
 
-def start_closed_hours(feed: DataFrame, out_dir: str, checkpoint_dir: str,
-                       lateness_seconds: int = 7200, available_now: bool = True) -> StreamingQuery:
-    """Append each hour once the watermark has passed it (``<out_dir>/closed``)."""
-    writer = (hourly_changes(feed, lateness_seconds).writeStream.outputMode("append")
-              .format("parquet").option("path", f"{out_dir}/closed")
-              .option("checkpointLocation", checkpoint_dir))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+def _ntz(value: datetime.datetime) -> Column:
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def current_feed_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(window_start, iso_country, n_upserts, n_deletes)``: latest counts per hour and country."""
-    log = read_log(spark, f"{out_dir}/hours",
-                   "window_ts timestamp, iso_country string, n_upserts bigint, n_deletes bigint")
-    latest = log.groupBy("window_ts", "iso_country").agg(
-        F.max_by(F.struct("n_upserts", "n_deletes"), "batch_id").alias("c"))
-    return latest.select(instant_to_ntz("window_ts").alias("window_start"), "iso_country",
-                         F.col("c.n_upserts").alias("n_upserts"),
-                         F.col("c.n_deletes").alias("n_deletes"))
+    """``(window_start, iso_country, n_upserts, n_deletes)``: the totals of all hours so far."""
+    return _hourly_totals(read_log(spark, f"{out_dir}/changes", CHANGE_SCHEMA))
+
+
+def closed_feed_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The same rows for the hours that can no longer change."""
+    return read_log(spark, f"{out_dir}/closed", "window_start timestamp_ntz, iso_country string, "
+                                                "n_upserts bigint, n_deletes bigint").drop("batch_id")
 
 
 def late_rows(feed: DataFrame, lateness_seconds: int = 7200,

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tarmac.operators.nesting import flatten_search
-from tarmac.operators.search import country_search
+from tarmac.operators.search import country_search, search_airport_grain
 from tarmac.plans.report import build_report
 from tarmac.sources import json_io, text_export
 
@@ -63,7 +63,7 @@ def test_report_json_round_trip(spark, tables, tmp_path):
 
 def test_search_lines(spark, tables):
     # "Årøy, Ærø" does not contain "AR": there is no accent folding.
-    lines = text_export.search_lines(flatten_search(country_search(*tables, term="ar")))
+    lines = text_export.search_lines(flatten_search(search_airport_grain(*tables, term="ar")))
     got = [r.line for r in lines.orderBy("pos").collect()]
     assert got == [
         'AR | Ar "quoted" \\ land |  | Åirport «one» | 1 | 10',

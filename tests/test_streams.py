@@ -96,16 +96,25 @@ def test_feed_merge_and_counts_survive_restart(spark, tmp_path):
 
 def test_feed_windows_and_late_rows(spark, tmp_path):
     schema = TABLE_SCHEMAS["airport_feed"]
-    src = str(tmp_path / "src")
-    _write_parts(spark, src, schema, FEED_PARTS)
-    stream = _stream(spark, src, schema)
-    run_to_end(sfeed.start_feed_windows(stream, str(tmp_path / "w"), str(tmp_path / "cpw")))
+    src, out = str(tmp_path / "src"), str(tmp_path / "w")
+    # Row 11 arrives exactly two hours after its event and counts.
+    parts = FEED_PARTS + [[_feed_row(11, "6", "upsert", 500, 120)]]
+    closed = []
+    for i, part in enumerate(parts):  # each part after a stop and restart
+        _write_parts(spark, src, schema, [part], first=i)
+        stream = _stream(spark, src, schema)
+        run_to_end(sfeed.start_feed_windows(stream, out, str(tmp_path / "cpw")))
+        closed.append(sfeed.closed_feed_windows(spark, out).count())
     hours = {(r.window_start, r.iso_country): (r.n_upserts, r.n_deletes)
-             for r in sfeed.current_feed_windows(spark, str(tmp_path / "w")).collect()}
+             for r in sfeed.current_feed_windows(spark, out).collect()}
     # Rows 8 and 9 arrive hours late and are not counted; copies count once;
     # "update" and "" are not used ops.
-    assert hours == {(T0, "AA"): (1, 2), (T0, None): (1, 0), (T0, "BB"): (1, 0),
-                     (T0, "aa"): (1, 0)}
+    first = {(T0, "AA"): (1, 2), (T0, None): (1, 0), (T0, "BB"): (1, 0), (T0, "aa"): (1, 0)}
+    assert hours == first | {(T0 + dt.timedelta(hours=8), "AA"): (1, 0)}
+    # The first hour closes with the third part, whose late rows arrive after 13:00.
+    assert closed == [0, 0, 4, 4]
+    assert {(r.window_start, r.iso_country): (r.n_upserts, r.n_deletes)
+            for r in sfeed.closed_feed_windows(spark, out).collect()} == first
     run_to_end(sfeed.start_late_rows(stream, str(tmp_path / "l"), str(tmp_path / "cpl")))
     late = spark.read.parquet(str(tmp_path / "l") + "/late").collect()
     assert sorted((r.seq, r.delay_seconds) for r in late) == [(8, 36000), (9, 18000)]

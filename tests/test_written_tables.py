@@ -1,5 +1,8 @@
 """Written tables: re-runs replace instead of adding, and partitions keep odd codes."""
 
+import os
+
+from tarmac.operators import joins
 from tarmac.plans import hierarchy_table, jobs
 from tarmac.sources import csv_text
 from tarmac.sources.tables import read_table
@@ -29,3 +32,43 @@ def test_ingest_rerun_adds_no_rows(spark, tmp_path):
     assert counts["status"] == lines.filter("line_no <> 1").count()
     assert counts["quarantine"] + counts["countries"] + counts["airports"] + counts["runways"] == \
         counts["status"]
+
+
+def test_corrected_file_leaves_no_old_rows(spark, tmp_path):
+    schema, out = "file string, line_no bigint, text string", str(tmp_path / "ingest")
+    # Made-up files: line 2 of the first has no closing quote, then it is corrected.
+    other = [("countries-b.csv", 1, "code,name"), ("countries-b.csv", 2, " ,Blank")]
+    for text in ('AA,"Aland', "AA,Aland"):
+        lines = [("countries-a.csv", 1, "code,name"), ("countries-a.csv", 2, text)]
+        csv_text.ingest_csv_files(spark.createDataFrame(lines + other, schema), out)
+    rejected = csv_text.read_ingested(spark, out, "quarantine").collect()
+    assert [(r.file, r.status) for r in rejected] == [("countries-b.csv", "blank_key")]
+    assert [r.code for r in csv_text.read_ingested(spark, out, "countries").collect()] == ["AA"]
+
+
+def _files(folder):
+    return {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns
+            for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_refresh_rewrites_changed_countries_only(spark, tmp_path):
+    schemas = {"code": "code string, name string", "id": "id string, name string, iata_code string, iso_country string"}
+    countries = spark.createDataFrame([("AA", "Aland"), ("BB", "Bland")], schemas["code"])
+    runways = spark.createDataFrame([("7", "3", "ASP", "09")], "id string, airport_ref string, surface string, le_ident string")
+    old = [("1", "One", "", "AA"), ("2", "Two", "", "BB")]
+    out = str(tmp_path / "hierarchy")
+
+    def airports(rows):
+        return spark.createDataFrame(rows, schemas["id"])
+
+    hierarchy_table.write_hierarchy_table(joins.join_hierarchy(countries, airports(old), runways), out)
+    before, new = _files(out), airports(old + [("3", "Three", "", "BB")])
+    for run in range(2):
+        hierarchy_table.refresh_hierarchy_table(out, countries, new, runways, countries)
+        after = _files(out)
+        assert {f for f in before if "=AA" in f} == {f for f in after if "=AA" in f}
+        assert not {f for f in before if "=BB" in f} & set(after)
+        assert normalise(hierarchy_table.read_hierarchy_table(spark, out).collect()) == normalise(
+            joins.join_hierarchy(countries, new, runways).collect())
+        kept = after if run == 0 else kept
+    assert kept == after
