@@ -67,12 +67,13 @@ def _full_sets(size: int):
 def _least_overlap(n: Column, similarity: float) -> Column:
     """Sketch values that two texts of the given similarity share at least, one having ``n`` shingles.
 
-    Sketches that hold the whole sets share a sure number.  Others are a
-    random draw without return from the union, of at most ``n / similarity``.
+    Sketches that hold the whole union share all that the texts have in
+    common.  Others are a random draw without return from the union, of at
+    most ``n / similarity``.  Which of the two holds depends on the other text.
     """
     mean, spread = similarity * SKETCH, SKETCH * similarity * (1 - similarity)
     drawn = mean - ERRORS * F.sqrt(spread * (1 - SKETCH * similarity / F.greatest(n, F.lit(mean)))) - 1
-    return F.when(n <= mean, F.ceil(n * similarity - 1e-9)).otherwise(F.greatest(F.floor(drawn), F.lit(1))).cast("int")
+    return F.greatest(F.least(F.ceil(n * similarity - 1e-9), F.floor(drawn)), F.lit(1)).cast("int")
 
 
 def _list_values(texts: DataFrame, similarity: float) -> DataFrame:

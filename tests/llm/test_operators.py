@@ -53,6 +53,17 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, large):
         assert got == brute_groups(rows, size, 80)
 
 
+def test_near_duplicates_find_trimmed_copies_around_the_sketch_size(spark):
+    rows = []
+    for n in range(50, 67):
+        text = words(n, n + 4, "abcdefghijklmnop").split()
+        rows += [(2 * n, " ".join(text)), (2 * n + 1, " ".join(text[:-(-4 * n // 5) + 4]))]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in
+           near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_groups(rows, 5, 80)
+    assert all(got[2 * n + 1][1] == 2 * n for n in range(50, 67))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
