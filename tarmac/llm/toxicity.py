@@ -1,15 +1,16 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
-Training follows the naive-Bayes-weighted linear model: every hashed n-gram
+Training follows the naive-Bayes-weighted linear model: every n-gram
 gets the log-ratio of its frequency in toxic and in clean documents, a
 document's features are the n-grams it holds scaled by those ratios, and a
 regularised logistic regression is fitted on them.  N-grams whose ratio is
 within chance are left out, so long clean texts do not add up noise.
 
-Counting and feature extraction run in Spark over a bounded sample of labelled
-texts; what reaches the driver is at most ``2 ** bits`` counts and the few
-selected features of each sampled document.  Scoring reads every text whole,
-in one pass without a shuffle.
+N-grams are told apart by 64-bit hashes: with fewer bits a long text would hit
+weighted n-grams that it does not hold.  Counting, selection and feature
+extraction run in Spark over a bounded sample of labelled texts; what reaches
+the driver is the selected n-grams and those of them in each sampled document.
+Scoring reads every text whole, in one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -25,53 +26,70 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import labelled_texts
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: N-grams that a counting task holds before it passes on their counts.
+_HELD = 8_000_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights[slot]`` is the weight of one hashed n-gram; ``bias`` the intercept."""
+    """``weights[i]`` is the weight of the n-gram with the hash ``grams[i]`` (ascending); ``bias`` the intercept."""
 
+    grams: np.ndarray
     weights: np.ndarray
     bias: float
-    bits: int
     sizes: tuple[int, int]
 
 
-def ngram_slots(text: str, bits: int, sizes: tuple[int, int]) -> np.ndarray:
-    """Hash slots of all character n-grams of a text, lower-cased and padded with a space."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    shift, found, rolling = np.uint64(64 - bits), [], codes
+def ngram_hashes(text: str, sizes: tuple[int, int]) -> np.ndarray:
+    """64-bit hashes of all character n-grams of a text, lower-cased and padded with a space."""
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+    found, rolling = [], codes
     for n in range(2, sizes[1] + 1):
         if len(codes) < n:
             break
         rolling = rolling[:-1] * _MULTIPLIER + codes[n - 1:]
         if n >= sizes[0]:
-            found.append(((rolling ^ (rolling >> np.uint64(29))) * _MULTIPLIER) >> shift)
-    return np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
+            found.append((rolling ^ (rolling >> np.uint64(29))) * _MULTIPLIER)
+    return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
 
 
-def _count(bits: int, sizes: tuple[int, int]):
+def _places(text: str, grams: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
+    """Where the n-grams of a text stand in ``grams``, each place once."""
+    if not len(grams):
+        return np.zeros(0, np.int64)
+    own = ngram_hashes(text, sizes)
+    at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+    return np.unique(at[grams[at] == own])
+
+
+def _count(sizes: tuple[int, int]):
+    def counted(held: list[np.ndarray], toxic: bool) -> Iterator[pa.RecordBatch]:
+        grams, docs = np.unique(np.concatenate(held), return_counts=True)
+        for at in range(0, len(grams), 50_000):
+            part, none = docs[at:at + 50_000], np.zeros(len(grams[at:at + 50_000]), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (grams[at:at + 50_000], part if toxic else none, none if toxic else part)],
+                ["gram", "toxic", "clean"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((2, 1 << bits), np.int64)
+        held: dict[bool, list[np.ndarray]] = {True: [], False: []}
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
-                held[int(label.as_py() > 0)][np.unique(ngram_slots(text.as_py(), bits, sizes))] += 1
-        slots = np.flatnonzero(held.sum(axis=0))
-        for part in np.array_split(slots, max(1, len(slots) // 50_000)):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(held[1][part]), pa.array(held[0][part])],
-                                             ["slot", "toxic", "clean"])
+                own = held[toxic := label.as_py() > 0]
+                own.append(np.unique(ngram_hashes(text.as_py(), sizes)))
+                if sum(map(len, own)) >= _HELD:
+                    yield from counted(own, toxic)
+                    own.clear()
+        for toxic, own in held.items():
+            if own:
+                yield from counted(own, toxic)
     return count
 
 
-def _features(chosen: np.ndarray, bits: int, sizes: tuple[int, int]):
+def _features(grams: np.ndarray, sizes: tuple[int, int]):
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.full(1 << bits, -1, np.int32)
-        place[chosen] = np.arange(len(chosen))
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                at = place[ngram_slots(text.as_py(), bits, sizes)]
-                rows.append(np.unique(at[at >= 0]))
+            rows = [_places(text.as_py(), grams, sizes) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.list_(pa.int32()))],
                                              ["label", "features"])
     return features
@@ -94,39 +112,44 @@ def _fit_logistic(rows: list[np.ndarray], y: np.ndarray, scale: np.ndarray, l2:
     return w[:-1], float(w[-1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", max_rows: int = 16_000, bits: int = 20,
+def fit(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", max_rows: int = 16_000,
         sizes: tuple[int, int] = (4, 7), min_docs: int = 4, min_z: float = 5.0, l2: float = 1e-4,
         steps: int = 200) -> ToxicityModel:
     """Train on at most ``max_rows`` labelled documents (see ``labelled_texts``).
 
     ``min_docs`` and ``min_z`` set the evidence an n-gram needs: documents
-    holding it, and standard errors between its log-ratio and zero.  Without
+    holding it, and standard errors between its share of toxic documents and
+    chance, by the likelihood ratio, which also holds for n-grams that one
+    class lacks.  Without
     labelled rows, or with one class only, the model scores every text with
     the smoothed share of toxic labels.
     """
     sample = labelled_texts(docs, labels, label, max_rows)
     toxic, total = sample.agg(F.count(F.when(F.col("label") > 0, 1)), F.count("*")).first()
     clean = total - toxic
-    weights = np.zeros(1 << bits, np.float32)
-    bias = float(np.log((toxic + 1) / (clean + 1)))
+    bias, none = float(np.log((toxic + 1) / (clean + 1))), np.zeros(0, np.int64)
     if not toxic or not clean:
-        return ToxicityModel(weights, min(bias, -0.1), bits, sizes)
-    counts = (
-        sample.coalesce(8).mapInArrow(_count(bits, sizes), "slot long, toxic long, clean long")
-        .groupBy("slot").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .filter(F.col("toxic") + F.col("clean") >= min_docs).toArrow()
+        return ToxicityModel(none, none, min(bias, -0.1), sizes)
+    p, q = F.col("toxic"), F.col("clean")
+
+    def surplus(held: Column, share: float) -> Column:
+        # The logarithm of zero is null.
+        return F.coalesce(held * F.log(held / ((p + q) * share)), F.lit(0.0))
+
+    chosen = (
+        sample.coalesce(8).mapInArrow(_count(sizes), "gram long, toxic long, clean long")
+        .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .filter((p + q >= min_docs) & (2 * (surplus(p, toxic / total) + surplus(q, clean / total)) >= min_z ** 2))
+        .select("gram", (F.log((p + 0.5) / (toxic + 1)) - F.log((q + 0.5) / (clean + 1))).alias("ratio"))
+        .toArrow().sort_by("gram")
     )
-    slot, p, q = (counts[c].to_numpy() for c in ("slot", "toxic", "clean"))
-    ratio = np.log((p + 0.5) / (toxic + 1)) - np.log((q + 0.5) / (clean + 1))
-    certain = np.abs(ratio) >= min_z * np.sqrt(1 / (p + 0.5) + 1 / (q + 0.5))
-    slot, ratio = slot[certain], ratio[certain]
-    if not len(slot):
-        return ToxicityModel(weights, bias, bits, sizes)
-    rows = sample.mapInArrow(_features(slot, bits, sizes), "label double, features array<int>").toArrow()
+    grams, ratio = chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
+    if not len(grams):
+        return ToxicityModel(none, none, bias, sizes)
+    rows = sample.mapInArrow(_features(grams, sizes), "label double, features array<int>").toArrow()
     found = [r.values.to_numpy() if r.is_valid else np.zeros(0, np.int32) for r in rows["features"]]
     w, bias = _fit_logistic(found, (rows["label"].to_numpy() > 0).astype(float), ratio, l2, steps)
-    weights[slot] = w * ratio
-    return ToxicityModel(weights, bias, bits, sizes)
+    return ToxicityModel(grams, w * ratio, bias, sizes)
 
 
 def score(text: Column, model: ToxicityModel) -> Column:
@@ -136,8 +159,6 @@ def score(text: Column, model: ToxicityModel) -> Column:
         for texts in batches:
             sums = np.full(len(texts), model.bias)
             for i, value in enumerate(texts):
-                slots = ngram_slots(value.as_py() or "", model.bits, model.sizes)
-                hits = slots[model.weights[slots] != 0]
-                sums[i] += model.weights[np.unique(hits)].sum(dtype=np.float64)
+                sums[i] += model.weights[_places(value.as_py() or "", model.grams, model.sizes)].sum()
             yield pa.array(1 / (1 + np.exp(-np.clip(sums, -40, 40))))
     return toxicity(text)

@@ -129,6 +129,10 @@ def test_toxicity_on_held_out_rows(spark):
     scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity.score(F.col("text"), model).alias("s")).collect()}
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
     assert scores[1000] == scores[1001] < 0.5
+    signs = "".join(map(chr, np.random.default_rng(3).integers(0x4E00, 0x9FA5, 1_500_000)))
+    long = spark.createDataFrame([(0, signs), (1, signs + " grumblewort " + signs[:99])], "i int, t string")
+    clean, toxic = [r.s for r in long.orderBy("i").select(toxicity.score(F.col("t"), model).alias("s")).collect()]
+    assert clean == scores[1001] and toxic >= 0.5
 
 
 def test_languages_of_mixed_and_odd_texts(spark):
