@@ -1,18 +1,21 @@
 """Licences of files, from their notices or from the directories above them.
 
-Notices, which are the lines that speak of a licence and the whole text of
-licence files, are compared with templates by the cosine of their TF-IDF
-vectors.  Equal notices are compared once.  A file without a notice of its own
+Notices are the lines, paragraphs and comments that speak of a licence and the
+whole text of licence files.  An SPDX line names its licence; other notices are
+compared with full licence texts, standard headers and usual sentences by the
+cosine of their TF-IDF vectors.  Equal notices are compared once.  A file without a notice of its own
 inherits from the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Usual notices, by SPDX licence identifier.
-TEMPLATES = {
+_SENTENCES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "MIT": "Released under the MIT License.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
@@ -24,7 +27,39 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal.",
 }
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} Public
+License as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."""
+_GNU_REST = """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} Public License for more details.
+You should have received a copy of the GNU {0} Public License along with this program. If not, see <https://www.gnu.org/licenses/>."""
+_GNU = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.1": ("Lesser General", "2.1"),
+        "LGPL-3.0": ("Lesser General", "3")}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                     "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def usual_notices() -> list[tuple[str, str]]:
+    """``(SPDX licence identifier, notice)``: several notices for most licences, full texts included."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8"))
+             for f in package_files("tarmac.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    gnu = [(name, part.format(*of)) for name, of in _GNU.items() for part in (_GNU_GRANT, f"{_GNU_GRANT}\n{_GNU_REST}")]
+    commons = [(f"CC-{code}-4.0", notice) for code, name in _CREATIVE_COMMONS.items() for notice in (
+        f"Creative Commons {name} 4.0 International Public License",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License.")]
+    return [*_SENTENCES.items(), ("Apache-2.0", _APACHE_HEADER), ("MPL-2.0", _MPL_HEADER), *gnu, *commons, *sorted(texts)]
+
+
 _NOTICE = r"(?i)\b(licen[cs]e|copyright|public domain)"
+_SPDX = r"SPDX-License-Identifier:\s*\(?([\w.+-]+(?:\s+(?:AND|OR|WITH)\s+[\w.+-]+)*)"
+_COMMENT = r"^\s*(#|//|/?\*|--|;|%|<!--)"
 _LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 
 
@@ -38,11 +73,15 @@ def _weights(texts: DataFrame, key: str) -> DataFrame:
                         ).groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def match_notices(notices: DataFrame, templates: dict[str, str], least: float = 0.75) -> DataFrame:
+def match_notices(notices: DataFrame, templates: Sequence[tuple[str, str]], least: float = 0.75) -> DataFrame:
     """``(key, licence, score)``: the closest template of each distinct ``notice`` with a cosine of ``least`` or more."""
     notices = notices.select(_key("notice").alias("key"), "notice").dropDuplicates(["key"])
-    known = notices.sparkSession.createDataFrame(list(templates.items()), "licence string, notice string")
-    terms, known = _weights(notices, "key").checkpoint(), _weights(known, "licence")
+    known = notices.sparkSession.createDataFrame(
+        [(i, *t) for i, t in enumerate(templates)], "template int, licence string, notice string")
+    names = F.broadcast(known.select("template", "licence"))
+    spdx = F.regexp_replace(F.regexp_extract("notice", _SPDX, 1), r"-only|-or-later|\+", "")
+    named = notices.select("key", spdx.alias("licence"), F.lit(1.0).alias("score")).filter("licence != ''")
+    terms, known = _weights(notices, "key").checkpoint(), _weights(known, "template")
     df = terms.select("term").unionByName(known.select("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     total = notices.agg((F.count(F.lit(1)) + len(templates)).alias("total"))
 
@@ -54,25 +93,30 @@ def match_notices(notices: DataFrame, templates: dict[str, str], least: float =
     def norms(rows: DataFrame, key: str) -> DataFrame:
         return rows.groupBy(key).agg(F.sqrt(F.sum(F.col(f"{key}_w") * F.col(f"{key}_w"))).alias(f"{key}_norm"))
 
-    terms, known = scaled(terms, "key"), scaled(known, "licence")
+    terms, known = scaled(terms, "key"), scaled(known, "template")
     scores = (
-        terms.join(known, "term").groupBy("key", "licence").agg(F.sum(F.col("key_w") * F.col("licence_w")).alias("dot"))
-        .join(norms(terms, "key"), "key").join(norms(known, "licence"), "licence")
-        .select("key", "licence", F.round(F.col("dot") / F.col("key_norm") / F.col("licence_norm"), 9).alias("score"))
+        terms.join(known, "term").groupBy("key", "template").agg(F.sum(F.col("key_w") * F.col("template_w")).alias("dot"))
+        .join(norms(terms, "key"), "key").join(F.broadcast(norms(known, "template")), "template").join(names, "template")
+        .select("key", "licence", F.round(F.col("dot") / F.col("key_norm") / F.col("template_norm"), 9).alias("score"))
     )
-    return scores.filter(F.col("score") >= least).groupBy("key").agg(
+    return scores.filter(F.col("score") >= least).unionByName(named).groupBy("key").agg(
         F.max_by(F.struct("licence", "score"), F.struct("score", "licence")).alias("m")).select("key", "m.*")
 
 
-def file_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.75) -> DataFrame:
+def file_licences(files: DataFrame, templates: Sequence[tuple[str, str]] | None = None, least: float = 0.75) -> DataFrame:
     """``(path, licence, score, licensed_by)`` for every file of ``files`` (``path``, ``text``).
 
     ``licensed_by`` is the file itself or the licence file inherited from; all
-    three are null where none is found.  Of several notices the closest to a
+    three are null where none is found.  ``templates`` are ``usual_notices()`` unless given.  Of several notices the closest to a
     template counts, ties by name.  Null texts hold no notice, null paths
     inherit nothing, and rows that repeat a path share their notices.
     """
-    lines = F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(_NOTICE))
+    def comments(block: Column) -> Column:
+        return F.array_join(F.filter(F.split(block, r"\r?\n"), lambda x: x.rlike(_COMMENT)), "\n")
+
+    templates = usual_notices() if templates is None else templates
+    blocks = F.filter(F.split("text", r"\r?\n[ \t]*\r?\n"), lambda x: x.rlike(_NOTICE))
+    lines = F.filter(F.concat(F.split("text", r"\r?\n"), blocks, F.transform(blocks, comments)), lambda x: x.rlike(_NOTICE))
     notices = files.filter(F.col("text").rlike(_NOTICE)).select("path", F.explode(F.array_distinct(F.when(
         F.col("path").rlike(_LICENCE_FILE), F.array_append(lines, F.col("text"))).otherwise(lines))).alias("notice")).checkpoint()
     own = notices.select("path", _key("notice").alias("key")).join(match_notices(notices, templates, least), "key").groupBy("path").agg(

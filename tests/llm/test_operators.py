@@ -183,6 +183,22 @@ def test_licences_are_matched_and_inherited(spark):
                    "z.py": (None, None), None: (None, None), "a2/x.py": (None, None)}
 
 
+def test_licence_files_and_headers_are_recognised(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MIT", "MPL-2.0"]
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    rows = [(f"{n}/LICENSE", "Copyright 2020 Example Authors\n\n" + open(f"{folder}/{n}.txt", encoding="utf-8").read()) for n in names]
+    want = {f"{n}/LICENSE": n for n in names} | {
+        "gpl.py": "GPL-3.0", "apache.c": "Apache-2.0", "spdx.rs": "GPL-2.0", "isc.go": "ISC", "MIT/src/x.py": "MIT"}
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+           "published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    apache = open(f"{folder}/Apache-2.0.txt", encoding="utf-8").read().split("[name of copyright owner]")[1].strip().splitlines()
+    rows += [("gpl.py", "# " + gpl.replace("\n", "\n# ") + "\nimport os\nprint(os.name)"), ("MIT/src/x.py", "code"),
+             ("apache.c", "/*\n" + "\n".join(f" * {line.strip()}" for line in apache) + "\n */\nint main() { return 0; }"),
+             ("spdx.rs", "// SPDX-License-Identifier: GPL-2.0-only\nfn main() {}"), ("isc.go", "/* SPDX-License-Identifier: ISC */")]
+    got = licences.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.licence for r in got} == want
+
+
 def test_language_model_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(lm_score, "COMMON_WORDS", 20)
     monkeypatch.setattr(lm_score, "PAIRED_WORDS", 5)
