@@ -162,7 +162,7 @@ def identify(text: Column, model: LanguageModel, *, penalty: float = 12.0) -> Co
         for batch in batches:
             values = batch.to_pylist()
             texts = [_LETTERS.findall(v) if v and memory else [] for v in values]
-            texts = [t if len(t) > 50 or any(c.isalpha() for w in t for c in w) else [] for t in texts]
+            texts = [t if any(c.isalpha() for w in t for c in w) else [] for t in texts]
             lengths = np.array([len(t) for t in texts])
             found = [i for i, t in enumerate(texts) if t]
             lang, score, spans = [UNDETERMINED] * len(values), np.zeros(len(values)), [[] for _ in values]

@@ -139,12 +139,13 @@ def test_languages_of_mixed_and_odd_texts(spark):
     rows = [(i, words(i, 50, "abcde" if i % 2 else "vwxyz"), "s", 0.0) for i in range(60)]
     docs = spark.createDataFrame(rows, DOCS).withColumn("lang", F.expr("if(doc_id % 2 = 1, 'one', 'two')"))
     model = language.fit(docs, docs)
-    texts = [words(501, 30, "abcde") + " " + words(502, 20, "vwxyz"), None, "12 ½ !", "漢字"]
+    texts = [words(501, 30, "abcde") + " " + words(502, 20, "vwxyz"), None, "12 ½ !", "漢字", "½ " * 51]
     got = [r.f for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").coalesce(1)
            .select(language.identify(F.col("t"), model).alias("f")).collect()]
     assert [s.lang for s in got[0].spans] == ["one", "two"] and got[0].lang == "one"
     assert got[0].spans[1].start == len(words(501, 30, "abcde")) + 1
     assert [g.lang for g in got[1:3]] == ["und", "und"] and got[3].lang in ("one", "two")
+    assert got[4].lang == "und"
 
 
 def test_top_k_equals_brute_force(spark):
