@@ -10,77 +10,31 @@ are drawn from.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-#: Rows of a batch go out once their tokens take this many bytes.
-_FLUSH_BYTES = 8 << 20
+from tarmac.llm.tokens import encoder, parts
 
 
-class WordIds:
-    """Token ids of white-space-separated words, remembered between texts and tasks.
+def piece_lengths(tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of documents with so many tokens: the number of each one's document, and its length.
 
-    The tokenizer must drop white space and ignore case, so that a text's ids
-    are those of its lower-cased words.  New words are encoded many at a time,
-    with a mark of one token between them.
+    ``longest`` is a power of two and may repeat; a document's pieces stand from long to short.
     """
-
-    def __init__(self, tokenizer_file: str, most_words: int = 500_000, mark: str = "|"):
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._ids: dict[bytes, bytes] = {}
-        self._most, self._mark = most_words, mark
-        (self._mark_id,) = self._encode(mark)
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode the words of these texts that are not known yet."""
-        if len(self._ids) > self._most:
-            self._ids.clear()
-        new = [(w, w.decode()) for w in set(chain.from_iterable(texts)).difference(self._ids)]
-        for word, text in (x for x in new if self._mark in x[1]):
-            self._ids[word] = self._encode(text).tobytes()
-        plain = [x for x in new if self._mark not in x[1]]
-        for at in range(0, len(plain), 10_000):
-            part = plain[at:at + 10_000]
-            ids = self._encode(f" {self._mark} ".join([text for _, text in part] + [""]))
-            start = 0
-            for (word, _), end in zip(part, np.flatnonzero(ids == self._mark_id).tolist(), strict=True):
-                self._ids[word] = ids[start:end].tobytes()
-                start = end + 1
-
-    def ids(self, words: list[bytes]) -> bytes:
-        """The ids of a learnt text, as little-endian unsigned 32-bit numbers."""
-        return b"".join(map(self._ids.__getitem__, words))
-
-
-@lru_cache(maxsize=1)
-def word_ids(tokenizer_file: str) -> WordIds:
-    """The word memory of this Python worker."""
-    return WordIds(tokenizer_file)
-
-
-def piece_lengths(tokens: int, longest: int) -> list[int]:
-    """Powers of two, largest first, that sum to ``tokens``; ``longest`` is one and may repeat."""
-    return [longest] * (tokens // longest) + [
-        1 << bit for bit in range(longest.bit_length() - 2, -1, -1) if (tokens % longest) >> bit & 1]
-
-
-def _parts(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+    bits = np.arange(longest.bit_length() - 2, -1, -1)
+    counts = np.column_stack([tokens // longest, tokens[:, None] % longest >> bits & 1]).ravel()
+    kinds = np.tile([longest, *(1 << bits)], len(tokens))
+    return np.repeat(np.repeat(np.arange(len(tokens)), len(bits) + 1), counts), np.repeat(kinds, counts)
 
 
 def pack(docs: DataFrame, tokenizer_file: str, *, end_id: int, longest: int = 4096) -> DataFrame:
     """Sequences of all documents, in one pass without a shuffle.
 
-    ``tokenizer_file`` is read by every executor (see ``WordIds`` for the kind); ``end_id`` closes each document (a null or empty text is
+    ``tokenizer_file`` is read by every executor (see ``tokens.Encoder`` for
+    the kind); ``end_id`` closes each document (a null or empty text is
     this id alone).  Returns ``doc_id``, ``start`` (tokens of the document
     before the piece), ``length``, ``doc_tokens``, ``tokens`` (little-endian
     unsigned 32-bit ids), ``sequence_id`` and ``offset`` (always 0).  Rows
@@ -90,33 +44,19 @@ def pack(docs: DataFrame, tokenizer_file: str, *, end_id: int, longest: int = 40
         raise ValueError("longest must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, end = word_ids(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        names = ["doc_id", "start", "length", "doc_tokens", "tokens"]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        held: list[list] = [[] for _ in names]
-        size = 0
-
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(held, kinds)], names)
-
-        for batch in chain.from_iterable(_parts(b) for b in batches):
-            # bytes.lower and bytes.split know ASCII only, which is what separates words here.
-            texts = [(t or b"").lower().split() for t in batch["text"].cast(pa.binary()).to_pylist()]
-            memory.learn(texts)
-            for doc_id, words in zip(batch["doc_id"].to_pylist(), texts):
-                found = memory.ids(words) + end
-                total, start = len(found) // 4, 0
-                for length in piece_lengths(total, longest):
-                    row = (doc_id, start, length, total, found[4 * start:4 * (start + length)])
-                    for column, value in zip(held, row):
-                        column.append(value)
-                    start += length
-                size += len(found)
-                if size > _FLUSH_BYTES:
-                    yield out()
-                    held, size = [[] for _ in names], 0
-        if held[0]:
-            yield out()
+        for part in (p for batch in batches for p in parts(batch, "text")):
+            ids, doc_ends = encoder(tokenizer_file).encode(part["text"], end_id)
+            totals = np.diff(doc_ends, prepend=0)
+            doc, lengths = piece_lengths(totals, longest)
+            ends = np.cumsum(lengths)
+            tokens = pa.Array.from_buffers(pa.large_binary(), len(ends), [
+                None, pa.py_buffer(4 * np.append(0, ends)), pa.py_buffer(ids)])
+            for at in range(0, len(ends), 10_000):
+                here = slice(at, at + 10_000)
+                yield pa.RecordBatch.from_arrays([
+                    part["doc_id"].take(pa.array(doc[here])), pa.array((ends - lengths - (doc_ends - totals)[doc])[here]),
+                    pa.array(lengths[here]), pa.array(totals[doc[here]]), tokens[here].cast(pa.binary())],
+                    ["doc_id", "start", "length", "doc_tokens", "tokens"])
 
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, start long, length long, doc_tokens long, tokens binary")

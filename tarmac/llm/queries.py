@@ -11,16 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import language, lm_score, mixing, near_dedup, packing, quality, top_k, toxicity, warc
+from tarmac.llm import (fill_middle, language, lm_score, manifest, mixing, near_dedup, packing, quality, token_files, top_k, toxicity,
+                        warc)
 from tarmac.llm.common import fold
 from tarmac.session import fresh_dir
 from tarmac.sources.tables import read_table
 
 
+def _tokenizer(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents cut into unpadded sequences of power-of-two length, with a checksum of each one's token ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    packed = packing.pack(read_table(spark, base_dir, "documents"), tokenizer, end_id=2, longest=4096)
+    packed = packing.pack(read_table(spark, base_dir, "documents"), _tokenizer(tokenizer_dir), end_id=2, longest=4096)
     return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
@@ -88,3 +92,33 @@ def archived_pages(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean log score of every document's words under a two-word model of all documents."""
     return lm_score.score_documents(read_table(spark, base_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proof of every document in a Merkle manifest, checked against copies of which half lost their line feeds."""
+    docs = read_table(spark, base_dir, "documents")
+    values = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.when(fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.digest_of(*map(F.col, values), F.col("text")).alias("leaf"),
+                         manifest.digest_of(*map(F.col, values), changed).alias("received"))
+    return manifest.prove(leaves, "source", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("steps")), 256).alias("proof_sha256"),
+        manifest.fold(F.col("received"), F.col("steps")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def filled_middles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, with digests of the result and of the text restored from it."""
+    moved = fill_middle.fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return moved.select(
+        "doc_id", "fim.n", "fim.form", F.length("fim.prefix").cast("long").alias("prefix_chars"),
+        F.length("fim.middle").cast("long").alias("middle_chars"), F.sha2("fim.output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"))
+
+
+def token_file_rows(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to Parquet files and read them back, with a checksum of each one's ids."""
+    folder = out_dir or fresh_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, base_dir, "documents"), folder, _tokenizer(tokenizer_dir), end_id=1)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", token_files.ids_crc32(F.col("tokens")).alias("ids_crc32"))
