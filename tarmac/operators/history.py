@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.keys import present
-from tarmac.operators.aggregates import country_rows
+from tarmac.operators.aggregates import airports_per_code, country_rows
 from tarmac.operators.feed import used
+from tarmac.operators.search import term_matches
 
 RECORD = ("name", "iso_country", "type", "iata_code")
 
@@ -62,6 +63,59 @@ def country_counts_daily(countries: DataFrame, airports: DataFrame, feed: DataFr
         (F.col("n_rows") * (F.coalesce("n_start", F.lit(0)) + F.coalesce(so_far, F.lit(0)))).cast("bigint").alias("n_airports"))
 
 
+def _known_changes(airports: DataFrame, feed: DataFrame) -> DataFrame:
+    """``(code, at, n)``: how the number of valid airports per country changed when feed rows arrived.
+
+    What holds for an airport at any moment is the arrived row with the latest
+    event.  Arrivals are compared within a day and days with each other, so an
+    airport with very many rows is spread over its days.
+    """
+    def valid(row: str) -> Column:
+        return (F.col(f"{row}.op") == "upsert") & present("airport_id") & present(f"{row}.iso_country")
+
+    arrived = used(feed).groupBy("airport_id", F.to_date("arrival_time").alias("day"), F.col("arrival_time").alias("at")).agg(
+        F.max(F.struct("event_time", "seq", "op", "iso_country")).alias("new"))
+    before = (Window.unboundedPreceding, -1)
+    days = arrived.groupBy("airport_id", "day").agg(F.max("new").alias("best")).select(
+        "airport_id", "day", F.max("best").over(Window.partitionBy("airport_id").orderBy("day").rowsBetween(*before)).alias("earlier"))
+    today = F.max("new").over(Window.partitionBy("airport_id", "day").orderBy("at").rowsBetween(*before))
+    events = arrived.withColumn("today", today).join(days, ["airport_id", "day"]).withColumn(
+        "old", F.greatest("earlier", "today")).filter("old IS NULL OR new > old")
+    first = events.filter("old IS NULL").select(F.col("airport_id").alias("id"), "at")
+    rows = airports.filter(present("id") & present("iso_country")).select("id", F.col("iso_country").alias("code"))
+    return (
+        events.filter(valid("new")).select(F.col("new.iso_country").alias("code"), "at", F.lit(1).alias("n"))
+        .unionByName(events.filter(valid("old")).select(F.col("old.iso_country").alias("code"), "at", F.lit(-1).alias("n")))
+        .unionByName(rows.join(first, "id").select("code", "at", F.lit(-1).alias("n")))
+        .groupBy("code", "at").agg(F.sum("n").alias("n"))
+    )
+
+
+def airports_at_search(terms: DataFrame, countries: DataFrame, airports: DataFrame, feed: DataFrame) -> DataFrame:
+    """``(term_id, code, name, n_airports)``: the countries each logged search found, with the count it would have shown.
+
+    A count is the country's airports in the table plus all changes that had
+    arrived when the search was asked: those of earlier days from a table of
+    daily sums, those of the same day from a running sum over changes and searches.
+    """
+    changes = _known_changes(airports, feed).withColumn("day", F.to_date("at"))
+    asked = term_matches(terms, countries).join(terms.select("term_id", F.col("asked_at").alias("at")), "term_id").withColumn(
+        "day", F.to_date("at"))
+    # Changes at the very moment of a search count, as rows of equal time share a running sum.
+    so_far = F.coalesce(F.sum("n").over(Window.partitionBy("code", "day").orderBy("at")), F.lit(0))
+    today = asked.unionByName(changes, allowMissingColumns=True).withColumn("today", so_far).filter("term_id IS NOT NULL")
+    daily = changes.groupBy("code", "day").agg(F.sum("n").alias("n")).unionByName(
+        asked.select("code", "day", F.lit(0).alias("n")).distinct()).groupBy("code", "day").agg(F.sum("n").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("code").orderBy("day")) - F.col("n")
+    at_start = airports_per_code(airports.filter(present("id") & present("iso_country")))
+    count = F.coalesce("n_code", F.lit(0)) + F.col("earlier") + F.col("today")
+    return (
+        today.drop("n").join(daily.select("code", "day", earlier.alias("earlier")), ["code", "day"])
+        .join(country_rows(countries), ["code", "name"]).join(at_start, "code", "left")
+        .select("term_id", "code", "name", (F.col("n_rows") * count).cast("bigint").alias("n_airports"))
+    )
+
+
 def delivery_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """``(id, change, changed_columns)``: airports added, removed or changed between two deliveries.
 
@@ -116,3 +170,25 @@ LEFT JOIN h ON h.iso_country = c.code AND regexp_matches(h.id, '[^\x00-\x20]')
            AND (h.valid_to IS NULL OR h.valid_to::DATE > d.day)
 GROUP BY d.day, c.code, c.name
 """
+
+AIRPORTS_AT_SEARCH_SQL = r"""
+WITH u AS (
+  SELECT airport_id AS id, arrival_time, event_time, seq, iso_country, lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) AS op
+  FROM airport_feed WHERE lower(regexp_replace(op, '^\s+|\s+$', '', 'g')) IN ('upsert', 'delete')),
+c AS (SELECT code, name, count(*) AS n_rows FROM countries WHERE regexp_matches(code, '[^\x00-\x20]') GROUP BY code, name),
+w AS (
+  SELECT t.term_id, u.id, arg_max(struct_pack(op := u.op, code := u.iso_country), (u.event_time, u.seq)) AS s
+  FROM search_terms t JOIN u ON u.arrival_time <= t.asked_at GROUP BY t.term_id, u.id),
+a AS (
+  SELECT term_id, s.code AS code, 1 AS n FROM w
+  WHERE s.op = 'upsert' AND regexp_matches(id, '[^\x00-\x20]') AND regexp_matches(s.code, '[^\x00-\x20]')
+  UNION ALL
+  SELECT w.term_id, p.iso_country, -1 FROM w JOIN airports p ON p.id = w.id
+  WHERE regexp_matches(p.id, '[^\x00-\x20]') AND regexp_matches(p.iso_country, '[^\x00-\x20]')),
+d AS (SELECT term_id, code, sum(n) AS n FROM a GROUP BY term_id, code),
+b AS (SELECT iso_country AS code, count(*) AS n FROM airports
+      WHERE regexp_matches(id, '[^\x00-\x20]') AND regexp_matches(iso_country, '[^\x00-\x20]') GROUP BY iso_country)
+SELECT t.term_id, c.code, c.name, CAST(c.n_rows * (coalesce(b.n, 0) + coalesce(d.n, 0)) AS BIGINT) AS n_airports
+FROM search_terms t JOIN c ON contains(upper(c.code), upper(t.term)) OR contains(upper(c.name), upper(t.term))
+LEFT JOIN b ON b.code = c.code LEFT JOIN d ON d.code = c.code AND d.term_id = t.term_id
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.keys import present
+from tarmac.functions.numbers import decimal_number
 
 EARTH_RADIUS_KM = 6371.0088
 #: Edges of the cubes, as parts of the radius: from 50 km on.  The last is the diameter.
@@ -23,8 +24,7 @@ AXES = ("x", "y", "z")
 
 
 def _degrees(name: str, limit: int) -> Column:
-    text = F.regexp_replace(name, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
-    number = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text).try_cast("double")
+    number = decimal_number(name)
     return F.when(F.abs(number) <= limit, number)
 
 
@@ -67,7 +67,8 @@ def nearest_scheduled_airport(airports: DataFrame) -> DataFrame:
     left, found = placed.select("id", *AXES).distinct(), []
     for edge in EDGES:
         met = _nearest_within(left, candidates, edge).checkpoint()
-        sure = F.coalesce(F.col("best.chord") <= edge, F.lit(False))
+        # In the last round every candidate was met, also one whose distance rounding puts beyond the diameter.
+        sure = F.col("best").isNotNull() if edge == EDGES[-1] else F.coalesce(F.col("best.chord") <= edge, F.lit(False))
         found.append(met.filter(sure))
         left = met.filter(~sure).select("id", *AXES)
     nearest = reduce(DataFrame.unionByName, found)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import (aggregates, components, feed, fuzzy, history, joins, nearest, nesting,
-                              profile, quality, ranking, search, sketches)
+                              profile, quality, ranking, reattach, regional, search, sketches, text_search)
 from tarmac.plans.report import build_report
 from tarmac.plans import hierarchy_table, service, startup
 from tarmac.session import fresh_dir, shared_dir
@@ -181,6 +181,14 @@ def search_match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.search_match_counts(terms, *_valid(spark, base_dir))
 
 
+def airport_text_search(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    return text_search.airport_text_search(read_table(spark, base_dir, "search_terms"), read_table(spark, base_dir, "airports"), k)
+
+
+def regional_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return regional.regional_report(read_table(spark, base_dir, "airports"), read_table(spark, base_dir, "runways"))
+
+
 # Data quality ------------------------------------------------------------------------
 
 def orphan_airports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,6 +210,15 @@ def countries_without_airports(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.countries_without_airports(c, a)
 
 
+def reattach_orphans(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the airport and runway tables with corrected keys, and return the orphans with the parents found."""
+    t, out = GeoTables.from_parquet(spark, base_dir), out_dir or fresh_dir(spark, "reattached")
+    orphans = reattach.reattach_orphans(t.countries, t.airports, t.runways).checkpoint()
+    for name, rows in (("airports", t.airports), ("runways", t.runways)):
+        reattach.corrected(name, rows, orphans).write.parquet(f"{out}/{name}")
+    return orphans
+
+
 def _raw(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     t = GeoTables.from_parquet(spark, base_dir)
     return {"countries": t.countries, "airports": t.airports, "runways": t.runways}
@@ -318,25 +335,33 @@ def apply_airport_feed(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/airports")
 
 
-_services: dict[str, service.GeoService] = {}
+#: Kept services by Spark application and folder.
+_services: dict[tuple[str, str], service.GeoService] = {}
 
 
 def kept_service(spark: SparkSession, base_dir: str) -> service.GeoService:
-    """The cached service over a folder of tables; later calls get the same one until ``release``."""
-    if base_dir not in _services:
-        _services[base_dir] = service.GeoService(GeoTables.from_parquet(spark, base_dir))
-    return _services[base_dir]
+    """The cached service over a folder of tables; later calls get the same one until ``release``.
+
+    What a stopped application kept went with it, so its entries are only forgotten.
+    """
+    application = spark.sparkContext.applicationId
+    for old in [key for key in _services if key[0] != application]:
+        del _services[old]
+    if (application, base_dir) not in _services:
+        _services[application, base_dir] = service.GeoService(GeoTables.from_parquet(spark, base_dir))
+    return _services[application, base_dir]
 
 
-def release(base_dir: str) -> None:
+def release(spark: SparkSession, base_dir: str) -> None:
     """Free what ``kept_service`` or ``materialize`` keeps for a folder."""
-    if base_dir in _services:
-        _services.pop(base_dir).release()
+    kept = _services.pop((spark.sparkContext.applicationId, base_dir), None)
+    if kept is not None:
+        kept.release()
 
 
 def materialize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the tables, hierarchy and report of a folder afresh and return the hierarchy."""
-    release(base_dir)
+    release(spark, base_dir)
     return kept_service(spark, base_dir).hierarchy
 
 
@@ -395,6 +420,12 @@ def country_counts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
         load_countries(spark, base_dir), read_table(spark, base_dir, "airports"), read_table(spark, base_dir, "airport_feed"))
 
 
+def airports_at_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.airports_at_search(
+        read_table(spark, base_dir, "search_terms"), load_countries(spark, base_dir), read_table(spark, base_dir, "airports"),
+        read_table(spark, base_dir, "airport_feed"))
+
+
 def nearest_scheduled_airport(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest.nearest_scheduled_airport(read_table(spark, base_dir, "airports"))
 
@@ -479,7 +510,7 @@ def stream_late_rows(spark: SparkSession, base_dir: str, lateness_seconds: int =
     out, cp = _stream_dirs(spark, "feed-late", out_dir)
     run_to_end(stream_feed.start_late_rows(
         stream_table(spark, base_dir, "airport_feed"), out, f"{cp}/late", lateness_seconds))
-    return spark.read.parquet(f"{out}/late")
+    return stream_feed.current_late_rows(spark, out)
 
 
 def stream_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from tarmac.sources.tables import read_table, table_path
 
 BATCH_COLUMN = "batch_id"
-_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
 def stream_parquet(spark: SparkSession, folder: str, schema: StructType,
@@ -50,15 +49,6 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], full)
 
 
-def ntz_to_instant(name: str) -> Column:
-    """Zone-less timestamp column ``name`` read as UTC, as a ``timestamp``.
-
-    Watermarks and event-time windows need ``timestamp``; going through epoch
-    microseconds keeps the wall-clock value whatever the session time zone.
-    """
-    return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{name}`)"))
-
-
 def delay_micros(early: str, late: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, {early}, {late})")
 

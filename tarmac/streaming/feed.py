@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import feed as feed_ops
-from tarmac.streaming.common import delay_micros, ntz_to_instant, read_log, write_batch
+from tarmac.streaming.common import delay_micros, read_log, write_batch
 
 WINNERS = "winners"
 COUNTS = "counts"
@@ -190,26 +190,26 @@ def closed_feed_windows(spark: SparkSession, out_dir: str) -> DataFrame:
                                                 "n_upserts bigint, n_deletes bigint").drop("batch_id")
 
 
-def late_rows(feed: DataFrame, lateness_seconds: int = 7200,
-              disorder_seconds: int = 7 * 86_400) -> DataFrame:
-    """Streaming distinct feed rows that arrived more than ``lateness`` after their event.
-
-    Only late rows reach the de-duplication state.  Copies of a record share
-    its ``arrival_time``, so the state is kept for ``disorder_seconds`` of
-    arrival time; rows may reach the stream that far out of arrival order.
-    """
-    return (feed.withColumn("arrival_ts", ntz_to_instant("arrival_time"))
-            .withWatermark("arrival_ts", f"{disorder_seconds} seconds")
-            .filter(delay_micros("event_time", "arrival_time") > _lateness_micros(lateness_seconds))
-            .dropDuplicates(["seq", "arrival_ts"])
+def late_rows(feed: DataFrame, lateness_seconds: int = 7200) -> DataFrame:
+    """Distinct feed rows that arrived more than ``lateness`` after their event, with ``delay_seconds``."""
+    return (feed.filter(delay_micros("event_time", "arrival_time") > _lateness_micros(lateness_seconds))
             .select("seq", "airport_id", "event_time", "arrival_time",
-                    F.floor(delay_micros("event_time", "arrival_time") / 1_000_000)
-                    .cast("bigint").alias("delay_seconds")))
+                    F.floor(delay_micros("event_time", "arrival_time") / 1_000_000).cast("bigint").alias("delay_seconds"))
+            .distinct())
 
 
 def start_late_rows(feed: DataFrame, out_dir: str, checkpoint_dir: str,
                     lateness_seconds: int = 7200, available_now: bool = True) -> StreamingQuery:
-    """Append late rows to the side table ``<out_dir>/late`` (exactly once)."""
-    writer = (late_rows(feed, lateness_seconds).writeStream.format("parquet")
-              .option("path", f"{out_dir}/late").option("checkpointLocation", checkpoint_dir))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    """Log each batch's late rows in the side table ``<out_dir>/late``.
+
+    However far out of order rows reach the stream, none is left out: copies
+    within a batch are dropped here, those of other batches on reading.
+    """
+    return _start(feed, checkpoint_dir, available_now,
+                  lambda batch, batch_id: write_batch(late_rows(batch, lateness_seconds), f"{out_dir}/late", batch_id), mode="append")
+
+
+def current_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(seq, airport_id, event_time, arrival_time, delay_seconds)``: every late row so far, once."""
+    return read_log(spark, f"{out_dir}/late", "seq bigint, airport_id string, event_time timestamp_ntz, "
+                                              "arrival_time timestamp_ntz, delay_seconds bigint").drop("batch_id").distinct()

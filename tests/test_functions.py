@@ -51,6 +51,8 @@ LINES = [
     ' spaced , "q" ',
     'tail\r',
     '"",""',
+    'x"y,"z',
+    'a"b,"never, closed ""c""',
 ]
 
 

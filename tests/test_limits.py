@@ -57,7 +57,7 @@ def test_written_exports_and_released_caches(spark, data_root, tmp_path):
     jobs.startup_report(spark, source, out_dir=str(tmp_path / "startup")).count()
     assert spark.read.parquet(str(tmp_path / "startup/key_counts")).count() == 3
     jobs.materialize(spark, source).count()
-    jobs.release(source)
+    jobs.release(spark, source)
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
 
 

@@ -40,6 +40,10 @@ def test_nearest_airport_matches_brute_force(spark):
         assert math.isclose(far[r.nearest_id], r.distance_km, rel_tol=1e-6, abs_tol=1e-6)
     lonely = nearest_scheduled_airport(spark.createDataFrame([("1", "0", "0", "AA", "yes")], schema)).collect()
     assert [tuple(r) for r in lonely] == [("1", "0", "0", None, None)]
+    # Opposite points, which rounding puts a little further apart than the diameter.
+    opposite = nearest_scheduled_airport(spark.createDataFrame(
+        [("1", "-30.08", "50.5", "AA", "no"), ("2", "30.08", "-129.5", "AA", "yes")], schema)).collect()
+    assert {r.id: r.nearest_id for r in opposite} == {"1": "2", "2": None}
 
 
 def _edits_to_substring(term, text):

@@ -1,6 +1,9 @@
 """The cached service and distributed positions."""
 
+import os
 import random
+import subprocess
+import sys
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -59,3 +62,32 @@ def test_distributed_positions_with_adaptive_partitions(spark):
     want = {r.i: r.pos for r in df.select("i", F.row_number().over(Window.orderBy(*order))
                                           .alias("pos")).collect()}
     assert got == want
+
+
+# Runs in a process of its own, since it stops its Spark sessions.
+TWO_SESSIONS = """
+import sys
+from tarmac.plans import jobs
+from tarmac.session import build_session
+base = sys.argv[1]
+rows = []
+for _ in range(2):
+    spark = build_session("local[2]", shuffle_partitions=2)
+    hierarchy = jobs.materialize(spark, base)
+    assert hierarchy.is_cached and jobs.kept_service(spark, base).hierarchy is hierarchy
+    assert jobs.materialize(spark, base).is_cached and not hierarchy.is_cached
+    rows.append((jobs.kept_service(spark, base).hierarchy.count(), jobs.kept_service(spark, base).report().rows().count()))
+    if len(rows) == 2:
+        jobs.release(spark, base)
+        jobs.release(spark, base)
+        assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    spark.stop()
+assert rows[0] == rows[1] and min(rows[0]) > 0, rows
+"""
+
+
+def test_kept_tables_of_a_stopped_session_are_built_anew():
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", TWO_SESSIONS, data_dir("sf0.001")], capture_output=True, text=True, timeout=600,
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join([here, os.environ.get("PYTHONPATH", "")])})
+    assert done.returncode == 0, done.stderr[-3000:]

@@ -115,9 +115,11 @@ def test_feed_windows_and_late_rows(spark, tmp_path):
     assert closed == [0, 0, 4, 4]
     assert {(r.window_start, r.iso_country): (r.n_upserts, r.n_deletes)
             for r in sfeed.closed_feed_windows(spark, out).collect()} == first
-    run_to_end(sfeed.start_late_rows(stream, str(tmp_path / "l"), str(tmp_path / "cpl")))
-    late = spark.read.parquet(str(tmp_path / "l") + "/late").collect()
-    assert sorted((r.seq, r.delay_seconds) for r in late) == [(8, 36000), (9, 18000)]
+    # Row 12 and a copy of row 9 reach the stream after rows that arrived weeks later.
+    _write_parts(spark, src, schema, [[_feed_row(13, "7", "delete", 90_000, 1)], [_feed_row(12, "8", "", 30, 121), FEED_PARTS[2][1]]], first=9)
+    run_to_end(sfeed.start_late_rows(_stream(spark, src, schema), str(tmp_path / "l"), str(tmp_path / "cpl")))
+    late = sfeed.current_late_rows(spark, str(tmp_path / "l")).collect()
+    assert sorted((r.seq, r.delay_seconds) for r in late) == [(8, 36000), (9, 18000), (12, 7260)]
 
 
 def test_csv_ingest_waits_for_late_headers(spark, tmp_path):
