@@ -43,9 +43,12 @@ def runways_per_airport(runways: DataFrame) -> DataFrame:
 
 def airport_counts(countries: DataFrame, airports: DataFrame) -> DataFrame:
     """``(code, name, n_airports)`` for every distinct country; 0 without airports."""
-    c = country_rows(countries)
-    a = airports_per_code(airports)
-    return c.join(a, "code", "left").select(
+    return counted_countries(countries, airports_per_code(airports))
+
+
+def counted_countries(countries: DataFrame, per_code: DataFrame) -> DataFrame:
+    """``(code, name, n_airports)`` from the airports per country code (``code``, ``n_code``)."""
+    return country_rows(countries).join(per_code, "code", "left").select(
         "code", "name",
         (F.col("n_rows") * F.coalesce(F.col("n_code"), F.lit(0))).cast("bigint").alias("n_airports"))
 
@@ -95,8 +98,12 @@ def country_surface_pairs(airports: DataFrame, runways: DataFrame) -> DataFrame:
 
 def surfaces_by_country(countries: DataFrame, airports: DataFrame, runways: DataFrame) -> DataFrame:
     """``(code, name, surfaces, n_surfaces)``: sorted distinct surfaces, ``[]`` if none."""
-    per_code = country_surface_pairs(airports, runways).groupBy("code").agg(
-        F.sort_array(F.collect_list("surface")).alias("surfaces"))
+    return listed_surfaces(countries, country_surface_pairs(airports, runways))
+
+
+def listed_surfaces(countries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The same from distinct ``(code, surface)``."""
+    per_code = pairs.groupBy("code").agg(F.sort_array(F.collect_list("surface")).alias("surfaces"))
     c = countries.select("code", "name").distinct()
     return c.join(per_code, "code", "left").select(
         "code", "name",

@@ -18,6 +18,7 @@ from tarmac.plans import hierarchy_table, service, startup
 from tarmac.session import fresh_dir, shared_dir
 from tarmac.sources import csv_text, json_io, loaders, text_export
 from tarmac.sources.tables import GeoTables, read_table
+from tarmac.streaming import airports as stream_airports
 from tarmac.streaming import counts as stream_counts
 from tarmac.streaming import csv_ingest as stream_csv
 from tarmac.streaming import feed as stream_feed
@@ -264,6 +265,11 @@ def ingest_csv_files(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return csv_text.read_ingested(spark, out, "status")
 
 
+def airports_from_lines(lines: DataFrame) -> DataFrame:
+    """The valid airports of CSV lines or records (see ``csv_files``), whatever the order of each file's columns."""
+    return loaders.load_airports(csv_text.select_by_header(lines, "airports"))
+
+
 def startup_report(spark: SparkSession, base_dir: str, k: int = 10, dialect: str = "standard",
                    out_dir: str | None = None) -> DataFrame:
     """The start-up report over the table of CSV lines (see ``report_from_lines``)."""
@@ -479,22 +485,27 @@ def stream_ident_counts(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def stream_airport_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge what has arrived since the last run and write the airport table that results."""
+    """Merge what has arrived since the last run into the airport table below ``out_dir``, batch by batch."""
     out, cp = _stream_dirs(spark, "feed-stream", out_dir)
-    feed_stream = stream_table(spark, base_dir, "airport_feed")
-    run_to_end(stream_feed.start_rejects(feed_stream, out, f"{cp}/rejects"))
-    run_to_end(stream_feed.start_winners(feed_stream, out, f"{cp}/winners"))
-    merged = stream_feed.merged_airports(spark, read_table(spark, base_dir, "airports"), out)
-    merged.write.mode("overwrite").parquet(f"{out}/airports")
-    return spark.read.parquet(f"{out}/airports")
+    run_to_end(stream_airports.start_merge(
+        read_table(spark, base_dir, "airports"), stream_table(spark, base_dir, "airport_feed"), out, f"{cp}/merge"))
+    return stream_airports.current_airports(spark, out)
 
 
 def stream_airport_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out, cp = _stream_dirs(spark, "feed-counts", out_dir)
-    airports = read_table(spark, base_dir, "airports")
-    run_to_end(stream_feed.start_airport_counts(
-        airports, stream_table(spark, base_dir, "airport_feed"), out, f"{cp}/counts"))
-    return stream_feed.current_airport_counts(spark, airports, out)
+    run_to_end(stream_airports.start_counts(
+        read_table(spark, base_dir, "airports"), stream_table(spark, base_dir, "airport_feed"), out, f"{cp}/counts"))
+    return stream_airports.current_counts(spark, out)
+
+
+def live_report(spark: SparkSession, base_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """The four-section report, brought up to date with what has arrived in the change feed since the last run."""
+    out, cp = _stream_dirs(spark, "live-report", out_dir)
+    run_to_end(stream_airports.start_report(
+        load_countries(spark, base_dir), read_table(spark, base_dir, "airports"), load_runways(spark, base_dir),
+        stream_table(spark, base_dir, "airport_feed"), out, f"{cp}/report", k))
+    return stream_airports.current_report(spark, out)
 
 
 def stream_feed_windows(spark: SparkSession, base_dir: str, lateness_seconds: int = 7200,

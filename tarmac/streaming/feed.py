@@ -1,16 +1,9 @@
 """The airport change feed as a stream.
 
-The winner per airport id (latest ``event_time``, then larger ``seq``) is
-kept by a streaming ``max(struct(...))`` aggregation.  Because ``max`` does
-not depend on arrival order or on copies, late and redelivered records need no
-special handling: the state holds one row per airport id and no watermark is
-needed to keep results exact (a record days late can still win).  With a large
-number of airports, use the RocksDB state store provider.
-
-Each micro-batch writes the winners that changed to a batch log; the current
-airport table is the base table overlaid with the latest winners
-(merge-on-read), and per-country airport counts are maintained from the
-changed winners alone.
+Changes per country and hour, and rows that arrive late.  Each batch logs what
+it holds and results are read from the log, so repeated rows count once
+however far apart they arrive.  See ``tarmac.streaming.airports`` for the table
+that the feed changes.
 """
 
 from __future__ import annotations
@@ -24,106 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.operators import feed as feed_ops
 from tarmac.streaming.common import delay_micros, read_log, write_batch
 
-WINNERS = "winners"
-COUNTS = "counts"
-WINNER_SCHEMA = ("airport_id string, w struct<event_time:timestamp_ntz,seq:bigint,op:string,"
-                 "name:string,iso_country:string,type:string,iata_code:string>")
-COUNT_SCHEMA = "iso_country string, n_airports bigint"
 CHANGE_SCHEMA = "seq bigint, op string, window_start timestamp_ntz, iso_country string"
 
 
-def _start(df: DataFrame, checkpoint_dir: str, available_now: bool, sink, mode: str = "update"):
-    writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
+def _start(df: DataFrame, checkpoint_dir: str, available_now: bool, sink):
+    writer = (df.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint_dir))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def start_rejects(feed: DataFrame, out_dir: str, checkpoint_dir: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Append feed rows with an unknown op to ``<out_dir>/rejects`` (exactly once)."""
-    writer = (feed_ops.rejected(feed).writeStream.format("parquet")
-              .option("path", f"{out_dir}/rejects")
-              .option("checkpointLocation", checkpoint_dir))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
-
-
-def start_winners(feed: DataFrame, out_dir: str, checkpoint_dir: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Keep the winning record per airport id; log changed winners per batch."""
-    return _start(feed_ops.winners(feed), checkpoint_dir, available_now,
-                  lambda df, batch_id: write_batch(df, f"{out_dir}/{WINNERS}", batch_id))
-
-
-def current_winners(spark: SparkSession, out_dir: str, before: int | None = None,
-                    ids: DataFrame | None = None) -> DataFrame:
-    """``(airport_id, w)``: the winner per id over the log.
-
-    ``before`` limits the log to earlier batches (partition pruning on
-    ``batch_id``); ``ids`` limits it to some airport ids before aggregating.
-    """
-    log = read_log(spark, f"{out_dir}/{WINNERS}", WINNER_SCHEMA)
-    if before is not None:
-        log = log.filter(F.col("batch_id") < before)
-    if ids is not None:
-        log = log.join(ids, "airport_id", "left_semi")
-    return log.groupBy("airport_id").agg(F.max("w").alias("w"))
-
-
-def merged_airports(spark: SparkSession, airports: DataFrame, out_dir: str) -> DataFrame:
-    """The airport table with every logged winner applied."""
-    return feed_ops.merge_winners(airports, current_winners(spark, out_dir))
-
-
-def start_airport_counts(airports: DataFrame, feed: DataFrame, out_dir: str, checkpoint_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Maintain airports per ``iso_country`` of the merged table while the feed arrives.
-
-    Per batch, only the changed winners are looked at: each retracts the
-    contribution of the id's previous state (its previous winner, or its base
-    table rows the first time the id is seen) and adds its new winner if that
-    is an upsert.  The new counts are the previous snapshot plus these deltas,
-    written as ``<out_dir>/counts/batch_id=<n>``; a replayed batch recomputes
-    the same snapshot from the logs of earlier batches.
-    """
-    spark = airports.sparkSession
-    table_counts = airports.groupBy("iso_country").agg(F.count(F.lit(1)).alias("n_airports"))
-
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, f"{out_dir}/{WINNERS}", batch_id)
-        changed = spark.read.parquet(f"{out_dir}/{WINNERS}/batch_id={batch_id}")
-        ids = changed.select("airport_id")
-        prev = current_winners(spark, out_dir, before=batch_id, ids=ids)
-        old_w = prev
-        minus_old = old_w.filter(F.col("w.op") == "upsert").select(
-            F.col("w.iso_country").alias("iso_country"), F.lit(-1).cast("bigint").alias("n_airports"))
-        first_seen = ids.join(prev, "airport_id", "left_anti")
-        minus_table = airports.join(first_seen, airports["id"] == first_seen["airport_id"],
-                                    "left_semi").select(
-            "iso_country", F.lit(-1).cast("bigint").alias("n_airports"))
-        plus_new = changed.filter(F.col("w.op") == "upsert").select(
-            F.col("w.iso_country").alias("iso_country"), F.lit(1).cast("bigint").alias("n_airports"))
-        snapshots = read_log(spark, f"{out_dir}/{COUNTS}", COUNT_SCHEMA).filter(
-            F.col("batch_id") < batch_id)
-        last = snapshots.agg(F.max("batch_id")).first()[0]
-        base = (snapshots.filter(F.col("batch_id") == last).drop("batch_id")
-                if last is not None else table_counts)
-        new = (base.unionByName(minus_old).unionByName(minus_table).unionByName(plus_new)
-               .groupBy("iso_country").agg(F.sum("n_airports").cast("bigint").alias("n_airports"))
-               .filter(F.col("n_airports") > 0))
-        write_batch(new, f"{out_dir}/{COUNTS}", batch_id)
-
-    return _start(feed_ops.winners(feed), checkpoint_dir, available_now, sink)
-
-
-def current_airport_counts(spark: SparkSession, airports: DataFrame, out_dir: str) -> DataFrame:
-    """The latest per-country snapshot (the base table's counts before any batch)."""
-    snapshots = read_log(spark, f"{out_dir}/{COUNTS}", COUNT_SCHEMA)
-    last = snapshots.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return airports.groupBy("iso_country").agg(F.count(F.lit(1)).cast("bigint").alias("n_airports"))
-    return snapshots.filter(F.col("batch_id") == last).drop("batch_id")
-
-
 def _lateness_micros(lateness_seconds: int) -> int:
     return lateness_seconds * 1_000_000
 
@@ -172,7 +74,7 @@ def start_feed_windows(feed: DataFrame, out_dir: str, checkpoint_dir: str,
         changes = read_log(spark, f"{out_dir}/changes", CHANGE_SCHEMA).filter(F.col("batch_id") <= batch_id)
         write_batch(_hourly_totals(changes.filter(newly_closed)), f"{out_dir}/closed", batch_id)
 
-    return _start(feed, checkpoint_dir, available_now, sink, mode="append")
+    return _start(feed, checkpoint_dir, available_now, sink)
 
 
 def _ntz(value: datetime.datetime) -> Column:
@@ -206,7 +108,7 @@ def start_late_rows(feed: DataFrame, out_dir: str, checkpoint_dir: str,
     within a batch are dropped here, those of other batches on reading.
     """
     return _start(feed, checkpoint_dir, available_now,
-                  lambda batch, batch_id: write_batch(late_rows(batch, lateness_seconds), f"{out_dir}/late", batch_id), mode="append")
+                  lambda batch, batch_id: write_batch(late_rows(batch, lateness_seconds), f"{out_dir}/late", batch_id))
 
 
 def current_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:

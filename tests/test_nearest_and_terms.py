@@ -1,13 +1,15 @@
 """Nearest airports, weekly terms and CSV files on disk against plain Python over small made-up rows."""
 
+import csv
 import datetime as dt
+import io
 import math
 import random
 from collections import Counter
 
 from tarmac.operators.fuzzy import search_term_top
 from tarmac.operators.nearest import nearest_scheduled_airport
-from tarmac.sources.csv_files import read_csv_files
+from tarmac.sources.csv_files import read_csv_files, read_csv_records
 
 
 def _km(a, b):
@@ -85,3 +87,20 @@ def test_csv_files_are_numbered_across_blocks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == sorted((name, i, line) for name, text in texts.items() for i, line in enumerate(text.splitlines(), 1))
+
+
+def test_records_run_over_lines_and_blocks(spark, tmp_path):
+    rng, rows = random.Random(3), {}
+    for name in ("a.csv", "b.csv"):
+        rows[name] = [["".join(rng.choices('ab, "\n\n\n\r', k=rng.randint(0, 30))) + "x" for _ in range(3)] for _ in range(200)]
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows(rows[name])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")  # many blocks, some of which start within a field
+    try:
+        got = read_csv_records(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert {(r.file, r.line_no): next(csv.reader(io.StringIO(r.text, newline=""))) for r in got} == {
+        (name, i): row for name, own in rows.items() for i, row in enumerate(own, 1)}
+    assert len(got) == 400

@@ -9,8 +9,10 @@ stream, a header that arrives after some of its file's lines.
 import datetime as dt
 
 from tarmac.operators import aggregates, feed
+from tarmac.plans.report import build_report
 from tarmac.sources import csv_text, loaders
-from tarmac.sources.tables import TABLE_SCHEMAS
+from tarmac.sources.tables import TABLE_SCHEMAS, read_table
+from tarmac.streaming import airports as live
 from tarmac.streaming import counts, csv_ingest
 from tarmac.streaming import feed as sfeed
 from tarmac.streaming.common import run_to_end, stream_parquet
@@ -69,29 +71,36 @@ def _feed_batch(spark):
     return spark.createDataFrame([r for p in FEED_PARTS for r in p], TABLE_SCHEMAS["airport_feed"])
 
 
-def test_feed_merge_and_counts_survive_restart(spark, tmp_path):
+COUNTRIES = [("AA", "Aland"), ("AA", "Aland"), ("BB", "Beland"), ("DD", "Deland"), ("EE", "Eland")]
+RUNWAYS = [("1", "ASP"), ("1", "GRS"), ("2", "ASP"), ("3", "ice"), ("9", "CON"), ("9", ""), ("77", "ASP")]
+
+
+def test_airport_table_counts_and_report_survive_restarts(spark, tmp_path):
     schema = TABLE_SCHEMAS["airport_feed"]
     airports = spark.createDataFrame(AIRPORTS, AIRPORT_SCHEMA)
+    countries = spark.createDataFrame(COUNTRIES, "code string, name string")
+    runways = spark.createDataFrame([(str(i), *r, "09") for i, r in enumerate(RUNWAYS)], "id string, airport_ref string, surface string, le_ident string")
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
-    _write_parts(spark, src, schema, FEED_PARTS[:2])
-    for start in range(2):
-        if start:
-            _write_parts(spark, src, schema, FEED_PARTS[2:], first=2)
+    for start in range(3):  # two parts in two batches, one more after a stop, then nothing new
+        _write_parts(spark, src, schema, (FEED_PARTS[:2], FEED_PARTS[2:], [])[start], first=2 * start)
         stream = _stream(spark, src, schema)
-        run_to_end(sfeed.start_winners(stream, out + "/merge", str(tmp_path / "cp1")))
-        run_to_end(sfeed.start_rejects(stream, out + "/merge", str(tmp_path / "cp2")))
-        run_to_end(sfeed.start_airport_counts(airports, stream, out + "/counts",
-                                              str(tmp_path / "cp3")))
+        run_to_end(live.start_merge(airports, stream, out + "/merge", str(tmp_path / "cp1")))
+        run_to_end(live.start_counts(airports, stream, out + "/counts", str(tmp_path / "cp2")))
+        run_to_end(live.start_report(countries, airports, runways, stream, out + "/report", str(tmp_path / "cp3"), k=3))
+        if not start:
+            # A batch that is replayed after a stop changes nothing.
+            before = normalise(live.current_airports(spark, out + "/merge").collect())
+            live.merge_batch(spark.createDataFrame(FEED_PARTS[1], schema), out + "/merge", 1)
+            assert normalise(live.current_airports(spark, out + "/merge").collect()) == before
     merged = feed.apply_airport_feed(airports, _feed_batch(spark))
-    got = sfeed.merged_airports(spark, airports, out + "/merge")
-    assert normalise(got.collect()) == normalise(merged.collect())
-    names = {r.id: r.name for r in got.collect()}
+    got = live.current_airports(spark, out + "/merge").collect()
+    assert normalise(got) == normalise(merged.collect())
+    names = {r.id: r.name for r in got}
     assert names["1"] == "one-b" and names["9"] == "late-winner" and "2" not in names
-    want_counts = merged.groupBy("iso_country").count()
-    assert (normalise(sfeed.current_airport_counts(spark, airports, out + "/counts").collect())
-            == normalise(want_counts.collect()))
-    rejects = spark.read.parquet(out + "/merge/rejects")
-    assert sorted(r.seq for r in rejects.collect()) == [4, 4, 10]
+    assert normalise(live.current_counts(spark, out + "/counts").collect()) == normalise(merged.groupBy("iso_country").count().collect())
+    report = build_report(countries, loaders.load_airports(merged), runways, k=3)
+    assert normalise(live.current_report(spark, out + "/report").collect()) == normalise(report.rows().collect())
+    assert sorted(r.seq for r in spark.read.parquet(out + "/merge/rejects").collect()) == [4, 4, 10]
 
 
 def test_feed_windows_and_late_rows(spark, tmp_path):
@@ -146,6 +155,12 @@ def test_csv_ingest_waits_for_late_headers(spark, tmp_path):
         ("runways-1.csv", 2): "valid"}
 
 
+def _report_after_feed(spark, base):
+    airports = feed.apply_airport_feed(read_table(spark, base, "airports"), read_table(spark, base, "airport_feed"))
+    return build_report(loaders.load_countries(read_table(spark, base, "countries")), loaders.load_airports(airports),
+                        loaders.load_runways(read_table(spark, base, "runways"))).rows()
+
+
 def test_stream_jobs_on_tables_equal_batch_jobs(spark, tmp_path):
     from tarmac.plans import jobs
     from tests.oracle import data_dir
@@ -154,6 +169,7 @@ def test_stream_jobs_on_tables_equal_batch_jobs(spark, tmp_path):
     pairs = [
         (jobs.stream_ident_counts, jobs.ident_counts),
         (jobs.stream_airport_feed, jobs.apply_airport_feed),
+        (jobs.live_report, _report_after_feed),
     ]
     for i, (streamed, batch) in enumerate(pairs):
         got = streamed(spark, base, out_dir=str(tmp_path / f"s{i}"))
