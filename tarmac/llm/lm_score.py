@@ -12,8 +12,10 @@ it; a pair's value is what to add if it is known.  Very common words, and
 pairs of the most common ones, are looked up while documents are read, so no
 join key is held by a large share of all documents.
 
-Words are told apart by 32-bit hashes: among a million words one in 4,000
-shares its counts with another.
+Words are told apart by 64-bit hashes.  In pairs, the common ones are known by
+their place in the table of common words (so a pair of them takes four bytes)
+and the others by 32 bits of their hash: among a million rare words one in
+4,000 shares its pairs and its count with another.
 """
 
 from __future__ import annotations
@@ -22,26 +24,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tarmac.llm.shingles import word_hashes
 
 BACKOFF = 0.4
-#: Words whose counts travel with the scoring task, and those of them whose pairs do.
+#: Words whose counts travel with the scoring task (65,536 at most), and those of them whose pairs do.
 COMMON_WORDS, PAIRED_WORDS = 65_536, 1024
 #: In place of the first word of a pair: a word on its own, and a document's own sum.
 _ALONE, _OWN_SUM = 0xFFFFFFFF, 0xFFFFFFFE
+#: Numbers of rare words start here, above those of common ones.
+_RARE = 65_537
+#: Keys are never null; said here, it spares the plan a test that would keep it from using one exchange twice.
+_HELD = StructType([StructField("doc_id", LongType()), StructField("key", LongType(), False), StructField("n", LongType()),
+                    StructField("own", DoubleType())])
 
 
 def _words(text: bytes | None) -> np.ndarray:
-    words = (text or b"").lower().split()
-    hashes = np.fromiter(map(word_hashes().__getitem__, words), np.uint64, len(words))
-    return np.minimum(hashes >> np.uint64(32), np.uint64(_OWN_SUM - 1)).astype(np.int64)
+    return word_hashes(text).view(np.int64)
 
 
 def _pair(first, second):
-    """One signed 64-bit key for two 32-bit words."""
+    """One signed 64-bit key for two numbers of 32 bits."""
     return (np.asarray(first, np.int64) << 32) | second
 
 
@@ -88,8 +94,9 @@ def _explode(common: np.ndarray, common_logs: np.ndarray, paired: np.ndarray, pa
                         frequent = paired[spot] == words
                         both = frequent[:-1] & frequent[1:]
                         own += pair_gains[spot[:-1][both], spot[1:][both]].sum()
-                        key, n = np.unique(np.concatenate([_pair(words[:-1], words[1:])[~both], _pair(_ALONE, words[~known])]),
-                                           return_counts=True)
+                        numbers = np.where(known, place + 1, _RARE + words % (_OWN_SUM - _RARE))
+                        pairs = np.where(known[:-1] & known[1:], place[:-1] << 16 | place[1:], _pair(numbers[:-1], numbers[1:]))
+                        key, n = np.unique(np.concatenate([pairs[~both], _pair(_ALONE, numbers[~known])]), return_counts=True)
                         keys.append(key)
                         counts.append(n)
                     lengths.append(len(keys[-1]) if len(words) else 0)
@@ -129,27 +136,38 @@ def score_documents(docs: DataFrame) -> DataFrame:
     a, b = np.divmod(pairs["pair"].to_numpy(), len(paired))
     gains[a, b] = (np.log10(pairs["n"].to_numpy()) - np.log10(paired_n[a])
                    - np.log10(BACKOFF) - np.log10(paired_n[b]) + np.log10(total))
-    # One exchange serves both the counts and the join with them.
+    # One exchange serves the counts and the join with them.
     held = docs.mapInArrow(_explode(word[order], np.log10(n[order]), paired, gains, total),
-                           "doc_id long, key long, n long, own double").repartition("key")
-    logs = words.select("word", F.log10("n").alias("log"))
-    head = F.shiftrightunsigned("key", 32)
+                           _HELD).repartition("key")
     # The tests stand after the aggregation and use every column, so that the exchange stays the same.
-    known = (
-        held.groupBy("key").agg(F.sum("n").alias("n"), F.max(head).alias("v"), F.max("own").alias("own"),
-                                F.max(F.col("key").bitwiseAND(0xFFFFFFFF)).alias("w"),
-                                (F.min("doc_id") != F.max("doc_id")).alias("shared"))
-        .filter(F.col("shared") & F.col("own").isNull() & (F.col("v") < _OWN_SUM))
-        .select(F.coalesce("key", F.lit(0)).alias("key"), F.log10("n").alias("log_n"), "v", "w")
-        .join(logs.select(F.col("word").alias("v"), F.col("log").alias("log_v")), "v")
-        .join(logs.select(F.col("word").alias("w"), F.col("log").alias("log_w")), "w")
-        .select("key", (F.col("log_n") - F.col("log_v") - F.col("log_w") + float(np.log10(total) - np.log10(BACKOFF))).alias("value"))
-    )
-    alone = logs.select(F.lit(_ALONE).cast("long").alias("h"), "word", "log").select(
-        F.shiftleft("h", 32).bitwiseOR(F.col("word")).alias("key"), F.col("log").alias("value"))
+    counted = held.groupBy("key").agg(
+        F.sum("n").alias("n"), F.max("own").alias("own"), (F.min("doc_id") != F.max("doc_id")).alias("shared"),
+        F.max(F.shiftrightunsigned("key", 32)).alias("head"), F.max(F.col("key").bitwiseAND(0xFFFFFFFF)).alias("tail")
+    ).filter(F.col("shared") & F.col("own").isNull() & (F.col("head") < _OWN_SUM))
+
+    def valued(pairs: DataFrame, first: Column, second: Column, logs: DataFrame, name: str) -> DataFrame:
+        """What a known pair adds to the score of its second word as an unseen one."""
+        gain = F.log10("n") - F.col("log_v") - F.col("log_w") + float(np.log10(total) - np.log10(BACKOFF))
+        return (
+            pairs.withColumn("v", first).withColumn("w", second)
+            .join(logs.select(F.col("number").alias("v"), F.col("log").alias("log_v")), "v")
+            .join(logs.select(F.col("number").alias("w"), F.col("log").alias("log_w")), "w")
+            .select("key", gain.alias(name))
+        )
+
+    spark = docs.sparkSession
+    common = spark.createDataFrame(pa.table({
+        "word": word[order], "number": np.arange(len(order)) + 1, "log": np.log10(n[order])}))
+    rare = words.join(F.broadcast(common), "word", "left_anti").groupBy(
+        (F.pmod("word", F.lit(_OWN_SUM - _RARE)) + _RARE).alias("number")).agg(F.log10(F.sum("n")).alias("log"))
+    usual = valued(counted.filter("head = 0"), F.shiftright("tail", 16) + 1, F.col("tail").bitwiseAND(0xFFFF) + 1,
+                   F.broadcast(common.select("number", "log")), "usual")
+    seldom = valued(counted.filter("head > 0"), F.col("head"), F.col("tail"), common.select("number", "log").unionByName(rare), "seldom")
+    alone = rare.select(F.shiftleft(F.lit(_ALONE).cast("long"), 32).bitwiseOR(F.col("number")).alias("key"), F.col("log").alias("seldom"))
+    value = F.coalesce("usual", "seldom", F.lit(0.0))
     return (
-        held.join(known.unionByName(alone), "key", "left").groupBy("doc_id").agg(
+        held.join(usual, "key", "left").join(seldom.unionByName(alone), "key", "left").groupBy("doc_id").agg(
             F.sum(F.when(F.col("own").isNotNull(), F.col("n"))).alias("n_words"),
-            F.sum(F.coalesce("own", F.col("n") * F.col("value"), F.lit(0.0))).alias("s"))
+            F.sum(F.coalesce("own", F.col("n") * value)).alias("s"))
         .select("doc_id", "n_words", F.expr("try_divide(s, n_words)").alias("log_score"))
     )
