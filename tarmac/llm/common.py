@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,15 @@ from pyspark.sql import functions as F
 WORD_SEPARATORS = " \t\n\x0b\f\r"
 
 
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a task's function give back, at its end, what Arrow would keep for the Python worker's next task."""
+    @wraps(task)
+    def run(batches):
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+    return run
+
+
 def fold(key: Column | str, folds: int) -> Column:
     """Fold number of a key: CRC-32 of its decimal text modulo ``folds``."""
     return F.crc32(F.col(key).cast("string") if isinstance(key, str) else key.cast("string")) % folds

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from tarmac.llm.common import frees_memory
 from tarmac.llm.shingles import word_hashes
 
 BACKOFF = 0.4
@@ -51,6 +52,7 @@ def _pair(first, second):
     return (np.asarray(first, np.int64) << 32) | second
 
 
+@frees_memory
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [_words(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
@@ -59,6 +61,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_common_pairs(paired: np.ndarray):
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(paired)
         n, docs = np.zeros(size * size, np.int64), np.zeros(size * size, np.int64)
@@ -78,6 +81,7 @@ def _count_common_pairs(paired: np.ndarray):
 def _explode(common: np.ndarray, common_logs: np.ndarray, paired: np.ndarray, pair_gains: np.ndarray, total: int):
     unseen = np.log10(BACKOFF) - np.log10(total)
 
+    @frees_memory
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):

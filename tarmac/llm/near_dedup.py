@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.common import frees_memory
 from tarmac.llm.shingles import shingle_set
 from tarmac.operators.components import connected_components
 
@@ -43,6 +44,7 @@ BROADCAST_IDS = 2_000_000
 
 
 def _sketches(size: int):
+    @frees_memory
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t, size) for t in batch["text"].cast(pa.binary()).to_pylist()]
@@ -55,6 +57,7 @@ def _sketches(size: int):
 
 
 def _full_sets(size: int):
+    @frees_memory
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.common import frees_memory
 from tarmac.llm.tokens import encoder, parts
 
 
@@ -43,6 +44,7 @@ def pack(docs: DataFrame, tokenizer_file: str, *, end_id: int, longest: int = 40
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
 
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in parts(batch, "text")):
             ids, doc_ends = encoder(tokenizer_file).encode(part["text"], end_id)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.common import frees_memory
 from tarmac.llm.tokens import encoder, parts
 
 _SCHEMA = "doc_id long, file int, start long, n_tokens long, tokens array<int>"
@@ -35,6 +36,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, *, end_
     the kind).  Rows without a ``doc_id`` come first; rows that repeat one are
     kept, in the order of their text's hash.
     """
+    @frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for part in (p for batch in batches for p in parts(batch, "text")):

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Text bytes that are encoded together; a longer document is encoded on its own.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 #: Words of lower-case Latin letters, which may end in punctuation, and that punctuation.
 _PLAIN, _ENDS = r"^[a-zß-öø-ÿ]+[.,;:!?]*$", ".,;:!?"
 
@@ -27,10 +27,10 @@ class Encoder:
     words met again stay.
     """
 
-    def __init__(self, tokenizer_file: str, most_words: int = 200_000, mark: str = "|", word_end: str = "</w>"):
-        self._any, self._letters = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    def __init__(self, tokenizer_file: str, most_words: int = 150_000, mark: str = "|", word_end: str = "</w>"):
+        self._any = Tokenizer.from_file(tokenizer_file)
         # Plain words need no normalising and no pattern to split them.
-        self._letters.normalizer = None
+        self._letters = Tokenizer(self._any.model)
         self._letters.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self._any.get_vocab()

@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import labelled_texts
+from tarmac.llm.common import frees_memory, labelled_texts
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: N-grams that a counting task holds before it passes on their counts.
-_HELD = 8_000_000
+_HELD = 2_000_000
+#: Characters of a text that are hashed at a time.
+_WINDOW = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -40,26 +42,35 @@ class ToxicityModel:
     sizes: tuple[int, int]
 
 
-def ngram_hashes(text: str, sizes: tuple[int, int]) -> np.ndarray:
-    """64-bit hashes of all character n-grams of a text, lower-cased and padded with a space."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
-    found, rolling = [], codes
-    for n in range(2, sizes[1] + 1):
-        if len(codes) < n:
-            break
-        rolling = rolling[:-1] * _MULTIPLIER + codes[n - 1:]
-        if n >= sizes[0]:
-            found.append((rolling ^ (rolling >> np.uint64(29))) * _MULTIPLIER)
-    return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
-
-
-def _places(text: str, grams: np.ndarray, sizes: tuple[int, int]) -> np.ndarray:
-    """Where the n-grams of a text stand in ``grams``, each place once."""
-    if not len(grams):
-        return np.zeros(0, np.int64)
-    own = ngram_hashes(text, sizes)
-    at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-    return np.unique(at[grams[at] == own])
+def ngram_hashes(text: str, sizes: tuple[int, int]) -> Iterator[np.ndarray]:
+    """64-bit hashes of all character n-grams of a text, lower-cased and padded with a space, window by window."""
+    text = f" {text.lower()} "
+    for at in range(0, max(len(text) - sizes[0] + 1, 1), _WINDOW):
+        # Windows overlap, so that every n-gram starts in one and lies in it whole.
+        codes = np.frombuffer(text[at:at + _WINDOW + sizes[1] - 1].encode("utf-32-le", "surrogatepass"), "<u4").astype(
+            np.uint64) + np.uint64(1)
+        rolling = codes
+        for n in range(2, min(sizes[1], len(codes)) + 1):
+            rolling = rolling[:-1] * _MULTIPLIER + codes[n - 1:]
+            if n >= sizes[0]:
+                starts = rolling[:_WINDOW]
+                yield ((starts ^ (starts >> np.uint64(29))) * _MULTIPLIER).view(np.int64)
+
+
+def _places(grams: np.ndarray, sizes: tuple[int, int]):
+    """A function that tells where the n-grams of a text stand in ``grams``, each place once."""
+    # Most n-grams are ruled out by their first bits.
+    slots = np.zeros(1 << 18, bool)
+    slots[grams.view(np.uint64) >> np.uint64(46)] = True
+
+    def places(text: str) -> np.ndarray:
+        found = [np.zeros(0, np.int64)]
+        for own in ngram_hashes(text, sizes) if len(grams) else ():
+            own = own[slots[own.view(np.uint64) >> np.uint64(46)]]
+            at = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
+            found.append(at[grams[at] == own])
+        return np.unique(np.concatenate(found))
+    return places
 
 
 def _count(sizes: tuple[int, int]):
@@ -71,25 +82,34 @@ def _count(sizes: tuple[int, int]):
                 [pa.array(c) for c in (grams[at:at + 50_000], part if toxic else none, none if toxic else part)],
                 ["gram", "toxic", "clean"])
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bool, list[np.ndarray]] = {True: [], False: []}
+        size = 0
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
-                own = held[toxic := label.as_py() > 0]
-                own.append(np.unique(ngram_hashes(text.as_py(), sizes)))
-                if sum(map(len, own)) >= _HELD:
-                    yield from counted(own, toxic)
-                    own.clear()
+                own = np.unique(np.concatenate([np.zeros(0, np.int64), *ngram_hashes(text.as_py(), sizes)]))
+                held[label.as_py() > 0].append(own)
+                size += len(own)
+                if size >= _HELD:
+                    yield from flushed(held)
+                    size = 0
+        yield from flushed(held)
+
+    def flushed(held: dict[bool, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
         for toxic, own in held.items():
             if own:
                 yield from counted(own, toxic)
+                own.clear()
     return count
 
 
 def _features(grams: np.ndarray, sizes: tuple[int, int]):
+    @frees_memory
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = _places(grams, sizes)
         for batch in batches:
-            rows = [_places(text.as_py(), grams, sizes) for text in batch["text"]]
+            rows = [places(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(rows, pa.list_(pa.int32()))],
                                              ["label", "features"])
     return features
@@ -97,15 +117,20 @@ def _features(grams: np.ndarray, sizes: tuple[int, int]):
 
 def _fit_logistic(rows: list[np.ndarray], y: np.ndarray, scale: np.ndarray, l2: float, steps: int):
     """Weights and bias of an L2-regularised logistic regression on sparse rows (Adam, full batch)."""
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    col = np.concatenate(rows).astype(np.int64)
-    value = scale[col]
+    # A part of the rows at a time, so that what a step computes stays small.
+    ends = np.cumsum([len(r) for r in rows])
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1], 500_000), side="right"))
+    parts = [(slice(a, b), np.concatenate(rows[a:b]), np.repeat(np.arange(b - a, dtype=np.int32), [len(r) for r in rows[a:b]]))
+             for a, b in zip(cuts, [*cuts[1:], len(rows)])]
     w = np.append(np.zeros(len(scale)), np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        margin = np.bincount(row, value * w[col], len(rows)) + w[-1]
-        error = 1 / (1 + np.exp(-np.clip(margin, -40, 40))) - y
-        slope = np.append(np.bincount(col, value * error[row], len(scale)) / len(y) + l2 * w[:-1], error.mean())
+        error, slope, scaled = 1 / (1 + np.exp(-w[-1])) - y, np.zeros(len(scale)), scale * w[:-1]
+        for docs, col, row in parts:
+            margin = np.bincount(row, scaled[col], docs.stop - docs.start) + w[-1]
+            error[docs] = 1 / (1 + np.exp(-np.clip(margin, -40, 40))) - y[docs]
+            slope += np.bincount(col, error[docs][row], len(scale))
+        slope = np.append(scale * slope / len(y) + l2 * w[:-1], error.mean())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope * slope
         rate = 0.05 * (1 - step / (steps + 1))
         w = w - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -155,10 +180,12 @@ def fit(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", max_rows: i
 def score(text: Column, model: ToxicityModel) -> Column:
     """Probability (0 to 1) that a text is toxic.  Null counts as empty, and an empty text gets the bias alone."""
     @F.arrow_udf("double")
+    @frees_memory
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        places = _places(model.grams, model.sizes)
         for texts in batches:
             sums = np.full(len(texts), model.bias)
             for i, value in enumerate(texts):
-                sums[i] += model.weights[_places(value.as_py() or "", model.grams, model.sizes)].sum()
+                sums[i] += model.weights[places(value.as_py() or "")].sum()
             yield pa.array(1 / (1 + np.exp(-np.clip(sums, -40, 40))))
     return toxicity(text)
