@@ -4,7 +4,8 @@ Notices are the lines, paragraphs and comments that speak of a licence and the
 whole text of licence files.  An SPDX line names its licence; other notices are
 compared with full licence texts, standard headers and usual sentences by the
 cosine of their TF-IDF vectors.  Equal notices are compared once.  A file without a notice of its own
-inherits from the nearest directory above it that has a licence file.
+inherits from the nearest directory above it that has a licence file.  A licence
+file that matches nothing counts as ``UNKNOWN``, and so do the files below it.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ def usual_notices() -> list[tuple[str, str]]:
     return [*_SENTENCES.items(), ("Apache-2.0", _APACHE_HEADER), ("MPL-2.0", _MPL_HEADER), *gnu, *commons, *sorted(texts)]
 
 
+#: The licence of a licence file that is like no template.
+UNKNOWN = "unknown"
 _NOTICE = r"(?i)\b(licen[cs]e|copyright|public domain)"
 _SPDX = r"SPDX-License-Identifier:\s*\(?([\w.+-]+(?:\s+(?:AND|OR|WITH)\s+[\w.+-]+)*)"
 _COMMENT = r"^\s*(#|//|/?\*|--|;|%|<!--)"
@@ -107,7 +110,8 @@ def file_licences(files: DataFrame, templates: Sequence[tuple[str, str]] | None
     """``(path, licence, score, licensed_by)`` for every file of ``files`` (``path``, ``text``).
 
     ``licensed_by`` is the file itself or the licence file inherited from; all
-    three are null where none is found.  ``templates`` are ``usual_notices()`` unless given.  Of several notices the closest to a
+    three are null where none is found.  ``UNKNOWN`` has a score of 0 and gives
+    way to any other licence in the same directory.  ``templates`` are ``usual_notices()`` unless given.  Of several notices the closest to a
     template counts, ties by name.  Null texts hold no notice, null paths
     inherit nothing, and rows that repeat a path share their notices.
     """
@@ -122,6 +126,8 @@ def file_licences(files: DataFrame, templates: Sequence[tuple[str, str]] | None
     own = notices.select("path", _key("notice").alias("key")).join(match_notices(notices, templates, least), "key").groupBy("path").agg(
         F.max_by(F.struct("licence", "score"), F.struct("score", "licence")).alias("m")).select(
         "path", "m.*").checkpoint()
+    unlike = files.filter(F.col("path").rlike(_LICENCE_FILE)).select("path").distinct().join(own, "path", "left_anti")
+    own = own.unionByName(unlike.select("path", F.lit(UNKNOWN).alias("licence"), F.lit(0.0).alias("score")))
 
     parent = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
     directories = own.filter(F.col("path").rlike(_LICENCE_FILE)).groupBy(parent.alias("directory")).agg(

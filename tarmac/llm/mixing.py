@@ -2,10 +2,11 @@
 
 A mix repeats or cuts sources so that each supplies its target number of
 words.  Targets follow weights but stop at a multiple of what a source holds;
-the excess goes to the others.  Each shard of the mix consists of equal blocks,
-dealt to the sources by the highest quotients target / (2 k - 1) (the
-Sainte-Laguë method), so every source has an integer quota per shard.  A
-source's documents stand in a seeded random order; the mix reads that order
+the excess goes to the others.  The mix consists of equal blocks, dealt to the
+sources by the highest quotients target / (2 k - 1) (the Sainte-Laguë method).
+A source's blocks are spread over the shards of the mix, so every source has an
+integer quota per shard, and those of two shards differ by one block at most.
+A source's documents stand in a seeded random order; the mix reads that order
 from the start, again and again, until the quota is filled.
 
 No document list is sorted or moved: how far the last round reads is found
@@ -96,11 +97,11 @@ def apportion(targets: DataFrame, blocks: Column | int) -> DataFrame:
 
 def plan_mix(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), most_copies: int = 3, block_words: int = 64,
              shard_words: int = 1 << 30, seed: int = 0) -> DataFrame:
-    """One row per source: its size, target, quota per shard and where the last round over its documents stops.
+    """One row per source: its size, target, quota and where the last round over its documents stops.
 
     The mix has as many words as ``docs``, in shards of about ``shard_words``.
-    Columns: ``source``, ``source_size``, ``target``, ``quota`` (blocks per
-    shard), ``rounds`` (complete copies of the source), ``stop`` (place of the
+    Columns: ``source``, ``source_size``, ``target``, ``quota`` (blocks in the
+    mix), ``shards`` (their number), ``rounds`` (complete copies of the source), ``stop`` (place of the
     document where the last round ends; earlier ones are in it whole) and
     ``stop_words`` (words taken of that document).  Rows equal in ``doc_id``
     and ``text`` share one place and split those words.
@@ -110,16 +111,15 @@ def plan_mix(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), most_copi
             .checkpoint())
     targets = source_targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_copies)
     total = Window.partitionBy()
-    targets = targets.withColumn("_shards", F.ceil(F.sum("source_size").over(total) / shard_words)).withColumn(
-        "_per_shard", F.round(F.try_divide(F.sum("source_size").over(total), F.col("_shards") * block_words)))
+    targets = targets.withColumn("shards", F.greatest(F.ceil(F.sum("source_size").over(total) / shard_words), F.lit(1))).withColumn(
+        "_blocks", F.greatest(F.round(F.sum("source_size").over(total) / block_words), F.lit(1)))
     quotas = (
-        apportion(targets, F.greatest(F.coalesce("_per_shard", F.lit(0)), F.lit(1)))
-        .withColumn("_taken", F.least(F.col("quota") * F.greatest("_shards", F.lit(1)) * block_words,
-                                      most_copies * F.col("source_size")))
+        apportion(targets, F.col("_blocks"))
+        .withColumn("_taken", F.least(F.col("quota") * block_words, most_copies * F.col("source_size")))
         .withColumn("rounds", F.coalesce(F.expr("try_divide(_taken - _taken % nullif(source_size, 0), source_size)"),
                                          F.lit(0)).cast("long"))
         .withColumn("_rest", F.coalesce(F.expr("_taken - rounds * source_size"), F.lit(0)).cast("long"))
-        .drop("_shards", "_per_shard", "_taken").checkpoint()
+        .drop("_blocks", "_taken").checkpoint()
     )
 
     def last(rows: DataFrame, order: str, words: str) -> DataFrame:
@@ -139,11 +139,18 @@ def plan_mix(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), most_copi
     stop = stop.select(F.col("source").alias("_source"), F.col("place").alias("stop"),
                        F.floor(F.col("_left") / F.col("_rows")).alias("stop_words"))
     return quotas.join(stop, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        "source", "source_size", "target", "quota", "rounds", "stop", "stop_words").checkpoint()
+        "source", "source_size", "target", "quota", "shards", "rounds", "stop", "stop_words").checkpoint()
+
+
+def shard_quotas(plan: DataFrame) -> DataFrame:
+    """``(source, shard, quota)``: how many of a source's blocks each shard gets; shards count from 0."""
+    shard, end = F.col("shard"), lambda k: F.floor(F.col("quota") * k / F.col("shards"))
+    return plan.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1))).select(
+        "source", "shard", (end(shard + 1) - end(shard)).alias("quota"))
 
 
 def words_taken(docs: DataFrame, plan: DataFrame, *, seed: int = 0) -> DataFrame:
-    """Every document with a struct ``mix``: its ``size``, ``source_size``, ``target`` and words ``taken``.
+    """Every document with a struct ``mix``: its ``size``, ``source_size``, ``target``, words ``taken`` and place in the mix.
 
     ``taken`` counts repeats.  An existing column ``mix`` is replaced.  Null
     and empty texts have size 0 and none taken.
@@ -153,17 +160,24 @@ def words_taken(docs: DataFrame, plan: DataFrame, *, seed: int = 0) -> DataFrame
     rows = docs.drop("mix").withColumn("_size", word_count(F.col("text"))).withColumn("_at", _place(seed))
     taken = F.col("_plan.rounds") * F.col("_size") + F.when(F.col("_at") < F.col("_plan.stop"), F.col("_size")).when(
         F.col("_at") == F.col("_plan.stop"), F.least("_plan.stop_words", "_size")).otherwise(0)
+    # Words of the source in the mix: whole rounds, and the share of its order that the last one reads.
+    planned = F.col("_plan.source_size") * (F.col("_plan.rounds") + F.coalesce(F.col("_plan.stop") / float(1 << 63), F.lit(0.0)))
     return (
         rows.join(F.broadcast(plan) if small else plan, F.col("source").eqNullSafe(F.col("_plan.source")))
         .withColumn("mix", F.struct(F.col("_size").alias("size"), F.col("_plan.source_size").alias("source_size"),
-                                    F.col("_plan.target").alias("target"), taken.alias("taken")))
+                                    F.col("_plan.target").alias("target"), taken.alias("taken"), F.col("_plan.shards").alias("shards"),
+                                    (F.col("_at") / float(1 << 63)).alias("place"), planned.alias("planned")))
         .drop("_plan", "_size", "_at")
     )
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame, *, seed: int = 0) -> DataFrame:
+def mixed_documents(docs: DataFrame, plan: DataFrame, *, seed: int = 0, shards: bool = False) -> DataFrame:
     """The mix itself, with the columns of ``docs``: a row per copy of a document.
 
+    With ``shards``, a column ``shard`` is added: a source's copies follow its
+    seeded order from shard to shard, so that each gets about its quota, to
+    within the chance of that order and whole documents.
+
     Of each source one document at most is cut: its first words, joined by
     spaces, complete the quota.  Documents without words are left out.
     """
@@ -173,4 +187,6 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, *, seed: int = 0) -> DataF
         F.lit(1), F.ceil(F.col("mix.taken") / F.col("mix.size")))))
     left = F.col("mix.taken") - (F.col("_copy") - 1) * F.col("mix.size")
     cut = F.when(left < F.col("mix.size"), F.array_join(F.slice(words, 1, left.cast("int")), " ")).otherwise(F.col("text"))
-    return copies.select(F.col("_row").withField("text", cut).alias("_row")).select("_row.*")
+    read = (F.col("_copy") - 1 + F.col("mix.place")) * F.col("mix.source_size") / F.col("mix.planned")
+    shard = F.least(F.floor(read * F.col("mix.shards")), F.col("mix.shards") - 1).alias("shard")
+    return copies.select(F.col("_row").withField("text", cut).alias("_row"), shard).select("_row.*", *["shard"] * shards)

@@ -33,6 +33,8 @@ BROADCAST_REPEATS = 200_000
 #: Captures in a block of the index.
 BLOCK_LINES = 1000
 _FLUSH_BYTES = 16 << 20
+#: Compressed records that a task looks up.
+LOOKUP_BYTES = 4 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -109,17 +111,18 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 _CAPTURE = pa.schema([("key", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
-_FILES = pa.schema([("first_key", pa.string()), ("index_file", pa.string()), ("directory_file", pa.string())])
+_FILES = pa.schema([("first_key", pa.string()), ("index_file", pa.string()), ("directory_file", pa.string()), ("bytes", pa.int64())])
 
 
-def write_index(captures: DataFrame, folder: str) -> list[tuple[str, str, str]]:
-    """Write the sorted index and return its catalogue: first key, index file and directory file of each part.
+def write_index(captures: DataFrame, folder: str) -> list[tuple[str, str, str, int]]:
+    """Write the sorted index and return its catalogue: first key, index file, directory file and bytes of records of each part.
 
     The catalogue has one row per partition.  Keys sort by their UTF-8 bytes.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = directory = None
         lines: list[str] = []
+        size = 0
 
         def end_block() -> None:
             data = gzip.compress("\n".join(lines).encode(), 6, mtime=0)
@@ -134,6 +137,7 @@ def write_index(captures: DataFrame, folder: str) -> list[tuple[str, str, str]]:
                         _new_file(folder, f"index-{{}}.{kind}") for kind in ("cdx.gz", "directory"))
                     first = row["key"]
                 lines.append("\t".join(map(str, row.values())))
+                size += row["length"]
                 if len(lines) == BLOCK_LINES:
                     end_block()
         if index is not None:
@@ -142,17 +146,17 @@ def write_index(captures: DataFrame, folder: str) -> list[tuple[str, str, str]]:
             index.close()
             directory.close()
             yield pa.RecordBatch.from_pylist(
-                [{"first_key": first, "index_file": uri, "directory_file": directory_uri}], _FILES)
+                [{"first_key": first, "index_file": uri, "directory_file": directory_uri, "bytes": size}], _FILES)
 
     parts = captures.select("key", "file", "offset", "length").repartitionByRange("key").sortWithinPartitions(
-        "key").mapInArrow(write, "first_key string, index_file string, directory_file string").collect()
+        "key").mapInArrow(write, "first_key string, index_file string, directory_file string, bytes long").collect()
     return sorted((tuple(p) for p in parts), key=lambda p: p[0].encode())
 
 
 class _Reader:
     """Looks up keys; remembers the directory, block and archives used last."""
 
-    def __init__(self, catalogue: list[tuple[str, str, str]]):
+    def __init__(self, catalogue: list[tuple[str, str, str, int]]):
         self._catalogue, self._firsts = catalogue, [c[0].encode() for c in catalogue]
         self._file = lru_cache(maxsize=32)(self._open)
         self._directory = lru_cache(maxsize=2)(self._read_directory)
@@ -181,7 +185,7 @@ class _Reader:
         part = bisect_right(self._firsts, wanted) - 1
         if part < 0:
             return
-        _, index, directory = self._catalogue[part]
+        _, index, directory, _ = self._catalogue[part]
         firsts, places = self._directory(directory)
         for at in range(max(bisect_left(firsts, wanted) - 1, 0), bisect_right(firsts, wanted)):
             for file, offset, length in self._block(index, *places[at]).get(wanted, []):
@@ -204,10 +208,11 @@ _RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_typ
                      ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
 
-def read_captures(wanted: DataFrame, catalogue: list[tuple[str, str, str]]) -> DataFrame:
+def read_captures(wanted: DataFrame, catalogue: list[tuple[str, str, str, int]]) -> DataFrame:
     """The records of the captures named by ``url`` and ``page_id``, found through the index.
 
-    Lookups are sorted by key, so a task reads neighbouring blocks once.
+    Lookups are sorted by key, so a task reads neighbouring blocks once.  Keys
+    are short, so the number of tasks follows from the records behind them.
     Repeated rows in ``wanted`` count once; each capture filed under a key is
     returned.
     """
@@ -229,7 +234,7 @@ def read_captures(wanted: DataFrame, catalogue: list[tuple[str, str, str]]) -> D
 
     return (
         wanted.select(keys("url", F.col("page_id").cast("long")).alias("key")).distinct()
-        .repartitionByRange("key").sortWithinPartitions("key")
+        .repartitionByRange(max(1, sum(size for *_, size in catalogue) // LOOKUP_BYTES), "key").sortWithinPartitions("key")
         .mapInArrow(read, "page_id long, url string, record_type string, refers_to long, payload_digest string, "
                           "payload_bytes long, payload binary")
     )

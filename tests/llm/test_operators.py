@@ -3,8 +3,9 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
-from math import log10
+from math import log, log10, sqrt
 
 import numpy as np
 import pytest
@@ -106,6 +107,37 @@ def test_mix_takes_target_words_and_keeps_columns(spark):
     assert sum(len(r.text.split()) for r in mixed.collect()) == sum(r.taken for r in taken)
 
 
+def test_small_sources_keep_their_words_in_many_shards(spark):
+    rows = [(i, words(i, 50), "large", 0.5) for i in range(400)] + [(900 + i, words(i, 15), "small", 0.5) for i in range(3)]
+    docs = spark.createDataFrame(rows, DOCS)
+    plan = mixing.plan_mix(docs, block_words=8, shard_words=1500)
+    (small,) = mixing.words_taken(docs, plan).filter("source = 'small'").groupBy("mix.target").agg(F.sum("mix.taken").alias("n")).collect()
+    assert abs(small.n - small.target) <= 8
+    quotas = {(r.source, r.shard): r.quota for r in mixing.shard_quotas(plan).collect()}
+    shards = {shard for _, shard in quotas}
+    for r in plan.collect():
+        own = [quotas[r.source, s] for s in shards]
+        assert sum(own) == r.quota and max(own) - min(own) <= 1
+    mixed = mixing.mixed_documents(docs, plan, shards=True).groupBy("shard").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()
+    assert {r.shard for r in mixed} == shards and len(shards) == 14 and all(700 < r.n < 2300 for r in mixed)
+
+
+def test_targets_equal_plain_water_filling(spark):
+    rng = random.Random(4)
+    for n in (1, 3, 9):
+        sizes = {f"s{i}": rng.choice([0, 1, 50, 1000, 40_000]) for i in range(n)} | {None: 7}
+        weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: s or "~"))}
+        full, total = set(), sum(sizes.values())
+        while True:
+            level = (total - sum(3 * sizes[s] for s in full)) / max(sum(weight[s] for s in sizes if s not in full), 1e-9)
+            more = {s for s in sizes if s not in full and weight[s] * level > 3 * sizes[s]}
+            if not more:
+                break
+            full |= more
+        got = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+        assert {r.source: r.target for r in got} == pytest.approx({s: 3.0 * sizes[s] if s in full else weight[s] * level for s in sizes})
+
+
 def test_text_statistics_and_learned_rules(spark):
     text = "a b c d\n\na b c d\n  \n#x* Y"
     row = quality.text_statistics(spark.createDataFrame([(text,), (None,)], "text string"), F.col("text")).collect()
@@ -176,12 +208,40 @@ def test_archives_round_trip_with_revisits(spark, tmp_path):
 
 def test_licences_are_matched_and_inherited(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "code"), ("a/b/COPYING", "Licensed under CC BY-NC 4.0."),
-            ("a/y.py", "# Licensed under the Apache License, Version 2.0.\ncode"), ("z.py", None), (None, "text"), ("a2/x.py", "")]
+            ("a/y.py", "# Licensed under the Apache License, Version 2.0.\ncode"), ("z.py", None), (None, "text"), ("a2/x.py", ""),
+            # Terms made up for the test, unlike any public licence.
+            ("a/vendor/LICENSE", "Copyright Example Ltd. All rights reserved. No licence to copy is granted."), ("a/vendor/src/v.c", "code"),
+            ("a/both/LICENSE.txt", "Nothing is allowed here."), ("a/both/COPYING", "Released under the MIT License."), ("a/both/b.c", "")]
     got = {r.path: (r.licence, r.licensed_by) for r in
            licences.file_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c/x.py": ("CC-BY-NC-4.0", "a/b/COPYING"),
                    "a/b/COPYING": ("CC-BY-NC-4.0", "a/b/COPYING"), "a/y.py": ("Apache-2.0", "a/y.py"),
-                   "z.py": (None, None), None: (None, None), "a2/x.py": (None, None)}
+                   "z.py": (None, None), None: (None, None), "a2/x.py": (None, None),
+                   "a/vendor/LICENSE": ("unknown", "a/vendor/LICENSE"), "a/vendor/src/v.c": ("unknown", "a/vendor/LICENSE"),
+                   "a/both/LICENSE.txt": ("unknown", "a/both/LICENSE.txt"), "a/both/COPYING": ("MIT", "a/both/COPYING"),
+                   "a/both/b.c": ("MIT", "a/both/COPYING")}
+
+
+def test_notices_match_by_tf_idf_cosine(spark):
+    templates = [("one", "free to copy and change this work"), ("two", "free to copy but not to sell this work"), ("three", "ask the owner")]
+    notices = ["free to copy and change", "this work is not to sell but to copy", "ask", "copy copy copy work", "nothing alike", "Ask the OWNER!"]
+    notices += [words(i, 4, "ab") + " free to copy this" for i in range(20)]
+    split = lambda text: Counter(re.findall(r"[^\W_]+", text.lower()))
+    texts = [*map(split, notices), *(split(t) for _, t in templates)]
+    df = Counter(term for t in texts for term in t)
+    weigh = lambda t: {term: n * (1 + log((1 + len(texts)) / df[term])) for term, n in t.items()}
+    norm = lambda v: sqrt(sum(x * x for x in v.values()))
+    want = {}
+    for notice in notices:
+        v = weigh(split(notice))
+        scores = []
+        for name, text in templates:
+            w = weigh(split(text))
+            scores.append((round(sum(v.get(t, 0) * x for t, x in w.items()) / norm(v) / norm(w), 6), name))
+        if max(scores)[0] >= 0.5:
+            want[hashlib.md5(notice.encode()).digest()] = max(scores)
+    got = licences.match_notices(spark.createDataFrame([(n,) for n in notices], "notice string"), templates, 0.5).collect()
+    assert {bytes(r.key): (round(r.score, 6), r.licence) for r in got} == want and len(want) > 3
 
 
 def test_licence_files_and_headers_are_recognised(spark):
