@@ -28,7 +28,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
+    """One document of each group of near duplicates: that with the smallest id, if every row has an id of its own."""
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows > ids:
+        # Rows are told apart by numbers, which a checkpoint keeps the same.
+        numbered = docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("doc_id")).checkpoint()
+        return drop_near_duplicates(spark, numbered, sf_dir).select("row.*")
     dropped = near_dedup.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct().checkpoint()
     if dropped.count() <= near_dedup.BROADCAST_IDS:
         dropped = F.broadcast(dropped)
