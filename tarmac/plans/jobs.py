@@ -160,7 +160,7 @@ def flatten_search(spark: SparkSession, base_dir: str, term: str = "ar") -> Data
 
 def search_lines(spark: SparkSession, base_dir: str, term: str = "ar", out_dir: str | None = None) -> DataFrame:
     """Write the search result as ordered text files and return its lines."""
-    lines = text_export.search_lines(flatten_search(spark, base_dir, term)).checkpoint()
+    lines = text_export.search_lines(flatten_search(spark, base_dir, term))
     text_export.write_lines(lines, out_dir or fresh_dir(spark, "search-text"))
     return lines
 
@@ -299,7 +299,7 @@ def report_from_lines(lines: DataFrame, k: int = 10, dialect: str = "standard",
 def search_to_json(spark: SparkSession, base_dir: str, term: str = "ar",
                    out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "search-json")
-    json_io.write_json_lines(json_io.search_json(country_search(spark, base_dir, term)), out)
+    json_io.write_search_json(country_search(spark, base_dir, term), out)
     return _json_with_keys(spark.read.text(out))
 
 
@@ -312,7 +312,7 @@ def _json_with_keys(text: DataFrame) -> DataFrame:
 def search_from_json(spark: SparkSession, base_dir: str, term: str = "ar",
                      out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "search-json")
-    json_io.write_json_lines(json_io.search_json(country_search(spark, base_dir, term)), out)
+    json_io.write_search_json(country_search(spark, base_dir, term), out)
     return json_io.parse_search_json(spark.read.text(out))
 
 

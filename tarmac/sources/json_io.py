@@ -58,9 +58,9 @@ def search_json(nested: DataFrame) -> DataFrame:
     return nested.select("code", "name", _pair(_country_json(), airports).alias("json"))
 
 
-def write_json_lines(json_rows: DataFrame, path: str) -> None:
-    """Write the ``json`` column as text lines, ordered by code and name."""
-    json_rows.orderBy("code", "name").select("json").write.mode("overwrite").text(path)
+def write_search_json(nested: DataFrame, path: str) -> None:
+    """Write a nested search as JSON lines, ordered by code and name; rows are sorted before they are encoded."""
+    search_json(nested.orderBy("code", "name")).select("json").write.mode("overwrite").text(path)
 
 
 def parse_search_json(text: DataFrame, column: str = "value") -> DataFrame:

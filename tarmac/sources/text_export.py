@@ -67,8 +67,8 @@ def report_lines(report_rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write ``(pos, line)`` as ordered text: part files in position order."""
-    lines.orderBy("pos").select("line").write.mode("overwrite").text(path)
+    """Write the lines of ``search_lines`` as text.  They stand in order already, from one part file to the next."""
+    lines.select("line").write.mode("overwrite").text(path)
 
 
 def write_single_file(lines: DataFrame, path: str) -> None:

@@ -29,7 +29,7 @@ def tables(spark):
 def test_search_json_round_trip(spark, tables, tmp_path):
     nested = country_search(*tables, term="ar")
     out = str(tmp_path / "search")
-    json_io.write_json_lines(json_io.search_json(nested), out)
+    json_io.write_search_json(nested, out)
     text = spark.read.text(out)
     lines = [json.loads(r.value) for r in text.collect()]
     assert [line[0]["code"] for line in lines] == sorted(line[0]["code"] for line in lines)
@@ -75,6 +75,16 @@ def test_search_lines(spark, tables):
     ]
 
 
+def test_written_lines_keep_their_order(spark, tmp_path):
+    countries = spark.createDataFrame([(f"C{i % 7}", f"Land {i % 7}") for i in range(7)], "code string, name string")
+    airports = spark.createDataFrame([(str(i), "A", "", f"C{i % 5}") for i in range(900)], "id string, name string, iata_code string, iso_country string")
+    runways = spark.createDataFrame([(str(i), str(i % 600), "ASP", "09") for i in range(2000)], "id string, airport_ref string, surface string, le_ident string")
+    lines = text_export.search_lines(flatten_search(search_airport_grain(countries, airports, runways, term="c")))
+    text_export.write_lines(lines, str(tmp_path / "lines"))
+    written = "".join(f.read_text() for f in sorted((tmp_path / "lines").glob("part-*")))
+    assert written.splitlines() == [r.line for r in lines.orderBy("pos").collect()]
+
+
 def test_report_lines_layout(spark, tables):
     lines = [r.line for r in text_export.report_lines(build_report(*tables).rows()).orderBy("pos").collect()]
     assert lines[0] == "BOTTOM 10 COUNTRIES BY NUM OF AIRPORTS:"
