@@ -31,8 +31,29 @@ def _summary(vectors: np.ndarray, segments: int) -> np.ndarray:
                     + [np.sqrt(((p - m[:, None]) ** 2).sum(axis=1)) for m, p in zip(means, parts)], axis=1)
 
 
-def _exact(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Integer inner products; floating point is used only where it is exact."""
+def open_pairs(queries: np.ndarray, vectors: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Which of the vectors can reach a product of ``least[i]`` with query i, by bounds from coarse to fine.
+
+    Vectors that are out for all queries are left out of the finer rounds.
+    """
+    open_, left = np.ones((len(queries), len(vectors)), bool), np.arange(len(vectors))
+    for segments in SEGMENTS:
+        bound = _summary(queries, segments) @ _summary(vectors[left], segments).T
+        open_[:, left] &= bound * (1 + 1e-9) + np.abs(bound).max() * 1e-9 + 1e-6 >= least[:, None]
+        left = left[open_[:, left].any(axis=0)]
+        if not len(left):
+            break
+    return open_
+
+
+def _exact(queries: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Integer inner products of the ``wanted`` pairs; floating point is used only where it is exact."""
+    if wanted.mean() < 0.1:
+        scores = np.zeros(wanted.shape, np.int64)
+        for row in np.flatnonzero(wanted.any(axis=1)):
+            scores[row, wanted[row]] = vectors[wanted[row]] @ queries[row]
+        return scores
+    # One multiplication of matrices is faster than many rows of their own.
     most = float(np.abs(queries).max()) * float(np.abs(vectors).max()) * queries.shape[1]
     if most < 2.0 ** 53:
         return (queries.astype(float) @ vectors.astype(float).T).astype(np.int64)
@@ -43,26 +64,19 @@ def _search_block(k: int):
     def search(block: pa.Table) -> pa.Table:
         is_query = block["is_query"].to_numpy()
         ids, least = block["vec_id"].to_numpy(), block["least"].fill_null(np.iinfo(np.int64).min).to_numpy()
-        vectors = np.array(block["v"].to_pylist(), np.int64)
+        # Vectors of a block have the same length.
+        vectors = block["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         order = np.argsort(ids, kind="stable")
         q, x = order[is_query[order]], order[~is_query[order]]
         found = []
         if len(q) and len(x):
-            floor = least[q].astype(float)
-            open_ = np.ones((len(q), len(x)), bool)
-            for segments in SEGMENTS:
-                bound = _summary(vectors[q], segments) @ _summary(vectors[x], segments).T
-                open_ &= bound * (1 + 1e-9) + np.abs(bound).max() * 1e-9 + 1e-6 >= floor[:, None]
-                x, open_ = x[keep := open_.any(axis=0)], open_[:, keep]
-                if not len(x):
-                    break
-            if len(x):
-                scores = _exact(vectors[q], vectors[x])
-                open_ &= (scores >= least[q][:, None]) & (ids[q][:, None] != ids[x][None, :])
-                for row in np.flatnonzero(open_.any(axis=1)):
-                    at = np.flatnonzero(open_[row])
-                    at = at[np.argsort(-scores[row, at], kind="stable")[:k]]
-                    found.append((np.full(len(at), ids[q[row]]), ids[x[at]], scores[row, at]))
+            open_ = open_pairs(vectors[q], vectors[x], least[q].astype(float)) & (ids[q][:, None] != ids[x][None, :])
+            scores = _exact(vectors[q], vectors[x], open_)
+            open_ &= scores >= least[q][:, None]
+            for row in np.flatnonzero(open_.any(axis=1)):
+                at = np.flatnonzero(open_[row])
+                at = at[np.argsort(-scores[row, at], kind="stable")[:k]]
+                found.append((np.full(len(at), ids[q[row]]), ids[x[at]], scores[row, at]))
         columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
     return search
@@ -73,10 +87,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     ``vectors`` has ``vec_id`` (integer, unique) and ``v`` (array of long).
     Ties go to the smaller ``vec_id``.  Null ids or vectors take no part, nor
-    do empty vectors; only vectors of equal length are compared.  Products
+    do vectors that are empty or hold a null; only vectors of equal length are compared.  Products
     must fit into 64 bits.
     """
-    rows = vectors.filter(F.col("vec_id").isNotNull() & (F.size("v") > 0)).select(
+    usable = F.col("vec_id").isNotNull() & (F.size("v") > 0) & F.forall("v", lambda x: x.isNotNull())
+    rows = vectors.filter(usable).select(
         F.col("vec_id").cast("long"), "v", F.size("v").alias("d"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     asked, held = rows.agg(F.count_if("is_query"), F.count(F.lit(1))).first()
     q_blocks, x_blocks = max(1, -(-asked // QUERIES)), max(1, -(-held // CANDIDATES))

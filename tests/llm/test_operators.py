@@ -180,10 +180,13 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert got[4].lang == "und"
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("block", [7, 4096])
+def test_top_k_equals_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(top_k, "QUERIES", block)
+    monkeypatch.setattr(top_k, "CANDIDATES", 3 * block)
     rng = np.random.default_rng(1)
     values = rng.integers(-9, 9, (150, 10))
-    rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(500, None), (501, []), (None, [1] * 10), (502, [1, 2])]
+    rows = [(i, v.tolist()) for i, v in enumerate(values)] + [(500, None), (501, []), (None, [1] * 10), (502, [1, 2]), (503, [9] * 9 + [None])]
     got = top_k.top_k(spark.createDataFrame(rows, "vec_id long, v array<long>"), F.col("vec_id") % 20 == 0, 5).collect()
     want = []
     for q in range(0, 150, 20):
@@ -192,6 +195,20 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_bounds_close_most_pairs_of_clustered_vectors():
+    rng = np.random.default_rng(2)
+    centres = rng.integers(-60, 60, (20, 64))
+    vectors = np.repeat(centres, 50, axis=0) + rng.integers(-3, 4, (1000, 64))
+    queries = vectors[::50]
+    scores = queries @ vectors.T
+    least = np.sort(scores, axis=1)[:, -10]
+    open_ = top_k.open_pairs(queries, vectors, least.astype(float))
+    assert open_[scores >= least[:, None]].all() and open_.mean() < 0.3
+    assert (top_k._exact(queries, vectors, open_)[open_] == scores[open_]).all()
+    few = open_ & (rng.random(open_.shape) < 0.1)
+    assert (top_k._exact(queries, vectors, few)[few] == scores[few]).all()
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     html = "<p>é</p>" * 40
     rows = [(5, "http://b.a.example/x?y=1", html), (3, "http://a.example/\r\nX: 1", html), (9, None, html), (7, "http://[bad", "short"),
