@@ -34,6 +34,8 @@ from tarmac.llm.shingles import word_hashes
 BACKOFF = 0.4
 #: Words whose counts travel with the scoring task (65,536 at most), and those of them whose pairs do.
 COMMON_WORDS, PAIRED_WORDS = 65_536, 1024
+#: Documents whose words are held at a time.
+_ROWS = 250
 #: In place of the first word of a pair: a word on its own, and a document's own sum.
 _ALONE, _OWN_SUM = 0xFFFFFFFF, 0xFFFFFFFE
 #: Numbers of rare words start here, above those of common ones.
@@ -55,9 +57,10 @@ def _pair(first, second):
 @frees_memory
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [_words(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
-        word, n = np.unique(np.concatenate(texts), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
+        for start in range(0, batch.num_rows, 8 * _ROWS):
+            texts = [_words(t) for t in batch["text"].slice(start, 8 * _ROWS).cast(pa.binary()).to_pylist()]
+            word, n = np.unique(np.concatenate(texts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], ["word", "n"])
 
 
 def _count_common_pairs(paired: np.ndarray):
@@ -84,8 +87,8 @@ def _explode(common: np.ndarray, common_logs: np.ndarray, paired: np.ndarray, pa
     @frees_memory
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(start, _ROWS)
                 keys, counts, lengths, sums = [], [], [], []
                 for text in part["text"].cast(pa.binary()).to_pylist():
                     words = _words(text)
