@@ -28,6 +28,12 @@ def _degrees(name: str, limit: int) -> Column:
     return F.when(F.abs(number) <= limit, number)
 
 
+def on_sphere() -> list[Column]:
+    """``x``, ``y`` and ``z`` of a row's position on a sphere of radius 1; all null unless both degrees are within range."""
+    lat, lon = F.radians(_degrees("latitude_deg", 90)), F.radians(_degrees("longitude_deg", 180))
+    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.when(lon.isNotNull(), F.sin(lat))]
+
+
 def _cell(axis: str, edge: float) -> Column:
     return F.floor(F.col(axis) / edge).cast("int")
 
@@ -56,11 +62,9 @@ def nearest_scheduled_airport(airports: DataFrame) -> DataFrame:
     candidates at one place are compared once per id and place; of the
     candidates at one place two ids are enough, as one of them is another.
     """
-    lat, lon = F.radians(_degrees("latitude_deg", 90)), F.radians(_degrees("longitude_deg", 180))
     valid = airports.filter(present("id") & present("iso_country")).select(
         "id", "latitude_deg", "longitude_deg", "scheduled_service",
-        (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"),
-        F.when(lon.isNotNull(), F.sin(lat)).alias("z"))
+        *[c.alias(a) for a, c in zip(AXES, on_sphere())])
     placed = valid.filter("x IS NOT NULL AND z IS NOT NULL")
     candidates = placed.filter("scheduled_service = 'yes'").groupBy(*AXES).agg(
         F.array(F.min("id"), F.max("id")).alias("ids")).checkpoint()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import (aggregates, components, feed, fuzzy, history, joins, nearest, nesting,
-                              profile, quality, ranking, reattach, regional, search, sketches, text_search)
+                              profile, quality, ranking, reachable, reattach, regional, search, sketches, text_search)
 from tarmac.plans.report import build_report
 from tarmac.plans import hierarchy_table, service, startup
 from tarmac.session import fresh_dir, shared_dir
@@ -436,6 +436,10 @@ def nearest_scheduled_airport(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest.nearest_scheduled_airport(read_table(spark, base_dir, "airports"))
 
 
+def reachable_airports(spark: SparkSession, base_dir: str, max_leg_km: float = 1000.0, start_id: str | None = None) -> DataFrame:
+    return reachable.reachable_airports(read_table(spark, base_dir, "airports"), max_leg_km, start_id)
+
+
 # Sketches, fuzzy lookup and duplicate groups ------------------------------------------------
 
 def approx_distinct_idents(spark: SparkSession, base_dir: str) -> DataFrame:
