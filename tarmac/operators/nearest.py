@@ -4,7 +4,8 @@ Positions are points on a sphere of radius 1, in a grid of cubes.  An airport
 meets the candidates in its own cube and the 26 around it.  A candidate found
 within one cube's edge is the nearest of all, since everything that near lies
 in those cubes.  Airports without such a candidate go on to cubes four times
-as large, the last of which cover the sphere.
+as large, the last of which cover the sphere.  The first cubes are so small that
+none holds many candidates, however dense the airports are.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tarmac.functions.numbers import decimal_number
 EARTH_RADIUS_KM = 6371.0088
 #: Edges of the cubes, as parts of the radius: from 50 km on.  The last is the diameter.
 EDGES = (1 / 128, 1 / 32, 1 / 8, 1 / 2, 2.0)
+#: Where a cube holds more candidates, smaller ones come first, down to a few millimetres.
+CROWD, SMALLEST = 64, 1e-9
 AXES = ("x", "y", "z")
 
 
@@ -35,7 +38,16 @@ def on_sphere() -> list[Column]:
 
 
 def _cell(axis: str, edge: float) -> Column:
-    return F.floor(F.col(axis) / edge).cast("int")
+    return F.floor(F.col(axis) / edge)
+
+
+def _edges(candidates: DataFrame) -> list[float]:
+    """``EDGES`` with smaller ones before them, the first of which gives cubes of at most ``CROWD`` candidates."""
+    edges = list(EDGES)
+    while edges[0] > SMALLEST and (candidates.groupBy(*[_cell(a, edges[0]) for a in AXES]).count().agg(
+            F.max("count")).first()[0] or 0) > CROWD:
+        edges.insert(0, edges[0] / 4)
+    return edges
 
 
 def _nearest_within(points: DataFrame, candidates: DataFrame, edge: float) -> DataFrame:
@@ -69,12 +81,14 @@ def nearest_scheduled_airport(airports: DataFrame) -> DataFrame:
     candidates = placed.filter("scheduled_service = 'yes'").groupBy(*AXES).agg(
         F.array(F.min("id"), F.max("id")).alias("ids")).checkpoint()
     left, found = placed.select("id", *AXES).distinct(), []
-    for edge in EDGES:
+    for edge in _edges(candidates):
         met = _nearest_within(left, candidates, edge).checkpoint()
         # In the last round every candidate was met, also one whose distance rounding puts beyond the diameter.
         sure = F.col("best").isNotNull() if edge == EDGES[-1] else F.coalesce(F.col("best.chord") <= edge, F.lit(False))
         found.append(met.filter(sure))
         left = met.filter(~sure).select("id", *AXES)
+        if left.isEmpty():
+            break
     nearest = reduce(DataFrame.unionByName, found)
     half = F.col("best.chord") / 2
     distance = 2 * EARTH_RADIUS_KM * F.asin(F.when(half > 1, 1.0).otherwise(half))  # rounding may exceed 1

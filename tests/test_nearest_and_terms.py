@@ -7,6 +7,9 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
+from tarmac.operators import nearest
 from tarmac.operators.fuzzy import search_term_top
 from tarmac.operators.nearest import nearest_scheduled_airport
 from tarmac.sources.csv_files import read_csv_files, read_csv_records
@@ -18,7 +21,9 @@ def _km(a, b):
     return 2 * 6371.0088 * math.asin(min(1, math.sqrt(h)))
 
 
-def test_nearest_airport_matches_brute_force(spark):
+@pytest.mark.parametrize("crowd", [64, 1])
+def test_nearest_airport_matches_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(nearest, "CROWD", crowd)
     rng = random.Random(5)
     rows = [(str(i), str(round(rng.uniform(-90, 90), 4)), str(round(rng.uniform(-180, 180), 4)), "AA",
              rng.choice(["yes", "no", "no", "no"])) for i in range(80)]
@@ -26,6 +31,7 @@ def test_nearest_airport_matches_brute_force(spark):
              ("p1", "90", "5", "AA", "yes"), ("p1", "90", "77", "AA", "yes"), ("p2", "9e1", "-100", "AA", "no"),
              ("s1", "1.25", "1.5", "AA", "yes"), ("s2", "1.25", "1.50", "AA", "yes"), ("x1", "91", "0", "AA", "yes"),
              ("x2", "", "0", "AA", "yes"), ("x3", "1,5", "0", "AA", "no"), ("x4", "NaN", "0", "AA", "no"),
+             ("m1", "1.25001", "1.5", "AA", "yes"), ("m2", "1.25", "1.50002", "AA", "no"),
              (" ", "1", "1", "AA", "yes"), ("x5", "1", "1", "", "yes")]
     schema = "id string, latitude_deg string, longitude_deg string, iso_country string, scheduled_service string"
     got = nearest_scheduled_airport(spark.createDataFrame(rows, schema)).collect()
