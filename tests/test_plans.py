@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -16,6 +17,12 @@ def plan_of(df) -> str:
     return buf.getvalue()
 
 
+def sent_columns(df, node: str) -> set[str]:
+    """Names of the columns that enter the plan's nodes of one kind."""
+    inputs = re.findall(rf"\(\d+\) {node}\nInput \[\d+\]: \[(.*)\]", plan_of(df))
+    return {re.sub(r"#\d+L?$", "", c) for columns in inputs for c in columns.split(", ")}
+
+
 @pytest.mark.parametrize("name", [
     "report", "country_search", "batch_search", "search_match_counts", "fuzzy_country_search",
     "join_hierarchy", "idents_by_country", "scan_csv", "select_by_header", "apply_airport_feed",
@@ -48,3 +55,9 @@ def test_hierarchy_streams_airports_past_small_countries(spark):
     plan = plan_of(jobs.join_hierarchy(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
     assert "LeftAnti" in plan
+
+
+def test_text_search_never_broadcasts_airports(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *args: df)  # the plan stays whole
+    sent = sent_columns(jobs.airport_text_search(spark, data_dir("sf0.001")), "BroadcastExchange")
+    assert "run" in sent and "texts" not in sent
