@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.joins import country_airport_pairs
@@ -62,17 +62,22 @@ def _rows_with_shared_key(df: DataFrame, key: str) -> DataFrame:
     return df.join(shared, df[key].eqNullSafe(shared["_k"]), "left_semi")
 
 
+def _row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row of strings; each value stands with its length, so that only equal rows agree."""
+    values = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in df.columns]
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Whole rows occurring more than once, per raw input table.
 
-    Grouping by every column runs on the rows that share an id only, and it is
-    a partial aggregate: copies inside one task are counted before the
-    shuffle, so a large group of copies never lands in one task row by row.
+    Rows are compared by digests, so that the wide rows themselves are never
+    shuffled.  Copies inside one task are counted before the shuffle, so a
+    large group of copies never lands in one task row by row.
     """
     parts = []
     for name, df in tables.items():
-        candidates = _rows_with_shared_key(df, "id")
-        counted = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+        counted = df.groupBy("id", _row_digest(df).alias("row")).agg(F.count(F.lit(1)).alias("n_copies"))
         parts.append(counted.filter(F.col("n_copies") > 1).select(
             F.lit(name).alias("table_name"), F.col("id"), F.col("n_copies").cast("bigint")))
     return reduce(DataFrame.unionByName, parts)

@@ -57,6 +57,12 @@ def test_hierarchy_streams_airports_past_small_countries(spark):
     assert "LeftAnti" in plan
 
 
+@pytest.mark.parametrize("name", ["duplicate_rows"])
+def test_copies_are_found_without_sending_whole_rows(spark, name):
+    sent = sent_columns(getattr(jobs, name)(spark, data_dir("sf0.001")), "Exchange")
+    assert "id" in sent and not sent & {"name", "keywords", "surface"}
+
+
 def test_text_search_never_broadcasts_airports(spark, monkeypatch):
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *args: df)  # the plan stays whole
     sent = sent_columns(jobs.airport_text_search(spark, data_dir("sf0.001")), "BroadcastExchange")
