@@ -48,20 +48,6 @@ def countries_without_airports(countries: DataFrame, airports: DataFrame) -> Dat
     return keys.join(codes, keys["code"] == codes["_code"], "left_anti")
 
 
-def _rows_with_shared_key(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` value occurs on at least two rows.
-
-    Copies and differing rows with one key always share the key, so only these
-    rows need the whole-row comparison.  Counting keys is a partial aggregate
-    of one column; the semi join against the (usually few) shared keys is
-    broadcast when adaptive execution sees they are small, so the wide rows
-    are only shuffled for the candidates.
-    """
-    shared = (df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-              .filter(F.col("_n") > 1).select("_k"))
-    return df.join(shared, df[key].eqNullSafe(shared["_k"]), "left_semi")
-
-
 def _row_digest(df: DataFrame) -> Column:
     """SHA-256 of a whole row of strings; each value stands with its length, so that only equal rows agree."""
     values = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in df.columns]
@@ -86,17 +72,16 @@ def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def repeated_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values of valid rows shared by rows that are not all identical.
 
-    Two partial aggregations over the rows whose key occurs more than once:
-    distinct whole rows with their counts, then per key the number of rows and
-    of distinct rows.
+    Two partial aggregations over keys and digests of whole rows: distinct
+    rows with their counts, then per key the number of rows and of distinct
+    rows.
     """
     parts = []
     for name, df in tables.items():
-        key = KEY_COLUMNS[name]
-        valid = _rows_with_shared_key(df.filter(keys_present(name)), key)
-        rows = valid.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
-        per_key = rows.groupBy(F.col(key).alias("key_value")).agg(
-            F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
+        valid = df.filter(keys_present(name))
+        rows = valid.groupBy(F.col(KEY_COLUMNS[name]).alias("key_value"), _row_digest(df).alias("row")).agg(
+            F.count(F.lit(1)).alias("c"))
+        per_key = rows.groupBy("key_value").agg(F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         parts.append(per_key.filter(F.col("n_distinct") >= 2).select(
             F.lit(name).alias("table_name"), "key_value",
             F.col("n_rows").cast("bigint"), F.col("n_distinct").cast("bigint")))

@@ -57,7 +57,7 @@ def test_hierarchy_streams_airports_past_small_countries(spark):
     assert "LeftAnti" in plan
 
 
-@pytest.mark.parametrize("name", ["duplicate_rows"])
+@pytest.mark.parametrize("name", ["duplicate_rows", "repeated_keys"])
 def test_copies_are_found_without_sending_whole_rows(spark, name):
     sent = sent_columns(getattr(jobs, name)(spark, data_dir("sf0.001")), "Exchange")
     assert "id" in sent and not sent & {"name", "keywords", "surface"}
