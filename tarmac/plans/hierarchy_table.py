@@ -18,10 +18,21 @@ from pyspark.sql import functions as F
 from tarmac.operators.feed import APPLY_AIRPORT_FEED_SQL
 from tarmac.operators.joins import HIERARCHY_COLUMNS, HIERARCHY_SQL, join_hierarchy
 from tarmac.operators.search import match_countries
+from tarmac.session import fresh_dir
 
 HIERARCHY_SCHEMA = ", ".join(f"{c} string" for c in HIERARCHY_COLUMNS)
 
 
+def _spread(hierarchy: DataFrame, rows_per_code: DataFrame, rows_per_file: int) -> DataFrame:
+    """``hierarchy`` dealt to tasks by code and bucket, with ``ceil(n / rows_per_file)`` buckets for a code."""
+    buckets = rows_per_code.select(
+        "country_code",
+        F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_file))).cast("int").alias("_nb"))
+    bucket = F.pmod(F.xxhash64("airport_id", "runway_id"), F.col("_nb"))
+    return hierarchy.join(F.broadcast(buckets), "country_code").repartition(
+        F.col("country_code"), bucket).select(*HIERARCHY_COLUMNS)
+
+
 def write_hierarchy_table(hierarchy: DataFrame, path: str, rows_per_code: DataFrame | None = None,
                           rows_per_file: int = 1_000_000, replace: str = "static") -> None:
     """Write ``hierarchy`` partitioned by ``country_code``, replacing the table.
@@ -33,18 +44,12 @@ def write_hierarchy_table(hierarchy: DataFrame, path: str, rows_per_code: DataFr
     the rows is written by many tasks in parallel.  ``rows_per_code``
     (``country_code, n``) gives the row counts when they are already known
     from aggregates; otherwise they are counted from ``hierarchy``.  The
-    per-code table has one row per country code, a bounded dimension that the
-    join broadcasts.
+    per-code table has one row per country code, a bounded dimension that is
+    broadcast, so the hierarchy is shuffled only once, to its files.
     """
     if rows_per_code is None:
         rows_per_code = hierarchy.groupBy("country_code").agg(F.count(F.lit(1)).alias("n"))
-    buckets = rows_per_code.select(
-        "country_code",
-        F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_file))).cast("int").alias("_nb"))
-    bucket = F.pmod(F.xxhash64("airport_id", "runway_id"), F.col("_nb"))
-    (hierarchy.join(buckets, "country_code")
-     .repartition(F.col("country_code"), bucket)
-     .select(*HIERARCHY_COLUMNS)
+    (_spread(hierarchy, rows_per_code, rows_per_file)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", replace)
      .option("maxRecordsPerFile", rows_per_file)
@@ -71,16 +76,21 @@ def refresh_hierarchy_table(path: str, countries: DataFrame, airports: DataFrame
     ``touched_codes`` (``code``) lists the countries that may have changed.
     Their rows are joined anew and compared with the written ones by digest;
     folders of all other countries, and of those found equal, stay as they are.
+    The joined rows are kept in a Parquet folder of their own, which is far
+    smaller than a checkpoint, and codes are broadcast: no join moves the rows.
     """
-    codes = touched_codes.select("code").distinct()
+    spark = countries.sparkSession
+    codes = F.broadcast(touched_codes.select("code").distinct().checkpoint())
     near = countries.join(codes, "code", "left_semi")
-    rows = join_hierarchy(
-        near, airports.join(codes, airports["iso_country"] == codes["code"], "left_semi"), runways).checkpoint()
-    written = read_hierarchy_table(countries.sparkSession, path).join(
+    joined = fresh_dir(spark, "hierarchy-joined")
+    join_hierarchy(
+        near, airports.join(codes, airports["iso_country"] == codes["code"], "left_semi"), runways).write.parquet(joined)
+    rows = read_hierarchy_table(spark, joined)
+    written = read_hierarchy_table(spark, path).join(
         codes.withColumnRenamed("code", "country_code"), "country_code", "left_semi")
     changed = _digests(rows).join(_digests(written), ["country_code", "n", "digest"], "left_anti").select(
         "country_code", "n").checkpoint()
-    write_hierarchy_table(rows.join(changed, "country_code", "left_semi"), path, changed, replace="dynamic")
+    write_hierarchy_table(rows.join(F.broadcast(changed), "country_code", "left_semi"), path, changed, replace="dynamic")
 
 
 def search_hierarchy_table(spark: SparkSession, path: str, countries: DataFrame,
