@@ -4,6 +4,7 @@ import pytest
 
 from tarmac.operators.joins import HIERARCHY_COLUMNS
 from tarmac.plans import hierarchy_table
+from tarmac.sources import csv_files, csv_text
 
 
 @pytest.fixture
@@ -25,3 +26,12 @@ def test_written_hierarchy_is_shuffled_once(spark, by_true_size):
     spread = hierarchy_table._spread(rows, spark.createDataFrame([("AA", 3), ("BB", 1)], "country_code string, n long"), 2)
     assert _plan(spread).count("Exchange hashpartitioning") == 1
     assert spread.count() == 2
+
+
+def test_csv_lines_are_not_shuffled_to_their_blocks_and_headers(spark, by_true_size, tmp_path):
+    (tmp_path / "countries-1.csv").write_text('"code","name"\nAA,Aland\nBB,Bland\n')
+    lines = csv_files.read_csv_files(spark, str(tmp_path))
+    parsed = csv_text.parsed_lines(lines, "raw")
+    for df in (lines, parsed, csv_files.read_csv_records(spark, str(tmp_path))):
+        assert "SortMergeJoin" not in _plan(df)
+    assert sorted((r.line_no, r.fields) for r in parsed.collect()) == [(2, ["AA", "Aland"]), (3, ["BB", "Bland"])]
