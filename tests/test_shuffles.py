@@ -2,6 +2,7 @@
 
 import pytest
 
+from tarmac.operators import nearest
 from tarmac.operators.joins import HIERARCHY_COLUMNS
 from tarmac.plans import hierarchy_table
 from tarmac.sources import csv_files, csv_text
@@ -35,3 +36,12 @@ def test_csv_lines_are_not_shuffled_to_their_blocks_and_headers(spark, by_true_s
     for df in (lines, parsed, csv_files.read_csv_records(spark, str(tmp_path))):
         assert "SortMergeJoin" not in _plan(df)
     assert sorted((r.line_no, r.fields) for r in parsed.collect()) == [(2, ["AA", "Aland"]), (3, ["BB", "Bland"])]
+
+
+def test_airports_are_not_copied_to_the_cubes_around_them(spark):
+    places = spark.createDataFrame([(1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (0.0, 0.0, 1.0)], "x double, y double, z double")
+    candidates = spark.createDataFrame([(1.0, 0.0, 0.0, "a", "b")], "x double, y double, z double, low_id string, high_id string")
+    near = nearest._nearest_within(places, candidates, 0.5)
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 5  # one per axis for candidates, and one per table for parts
+    assert sorted((r.x, [c.id for c in r.near]) for r in near.collect()) == [(0.0, []), (0.0, []), (1.0, ["a", "b"])]
