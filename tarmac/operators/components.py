@@ -16,29 +16,22 @@ most one round.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import fresh_dir
 from tarmac.sources.loaders import keys_present
 
 
 def link_edges(airports: DataFrame) -> DataFrame:
-    """``(src, dst)``: each id linked to the smallest id sharing one of its values."""
-    valid = airports.filter(keys_present("airports"))
-    keyed = [
-        valid.filter(F.col("ident") != "").select(
-            "id", F.concat(F.lit("i:"), F.col("ident")).alias("k")),
-        valid.filter(F.col("gps_code") != "").select(
-            "id", F.concat(F.lit("g:"), F.col("gps_code")).alias("k")),
-        valid.filter(F.col("iata_code") != "").select(
-            "id", F.concat(F.lit("a:"), F.to_json(F.array("iata_code", "iso_country"))).alias("k")),
-    ]
-    kv = reduce(DataFrame.unionByName, keyed).distinct()
-    roots = kv.groupBy("k").agg(F.min("id").alias("root"))
-    return kv.join(roots, "k").filter(F.col("id") != F.col("root")).select(
-        F.col("id").alias("src"), F.col("root").alias("dst")).distinct()
+    """``(src, dst)``: each id linked to the smallest id sharing one of its values, and that one to itself."""
+    values = F.array(
+        F.when(F.col("ident") != "", F.concat(F.lit("i:"), F.col("ident"))),
+        F.when(F.col("gps_code") != "", F.concat(F.lit("g:"), F.col("gps_code"))),
+        F.when(F.col("iata_code") != "", F.concat(F.lit("a:"), F.to_json(F.array("iata_code", "iso_country")))))
+    kv = airports.filter(keys_present("airports")).select("id", F.explode(F.array_compact(values)).alias("k"))
+    shared = kv.groupBy("k").agg(F.min("id").alias("root"), F.max("id").alias("last")).filter("root != last")
+    return kv.join(shared, "k").select(F.col("id").alias("src"), F.col("root").alias("dst"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,9 +63,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def airport_duplicate_groups(airports: DataFrame) -> DataFrame:
-    """``(id, group_id, group_size)`` for ids in a group of two or more."""
-    labels = connected_components(link_edges(airports))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("id"), F.col("label").alias("group_id"),
-        F.col("group_size").cast("bigint"))
+    """``(id, group_id, group_size)`` for ids in a group of two or more.
+
+    Each id joins the smallest id it is linked to.  Its further links then hold
+    between those few smallest ids, and only they take part in the rounds.
+    """
+    spark = airports.sparkSession
+    linked = link_edges(airports).groupBy("src").agg(F.collect_set("dst").alias("roots")).select(
+        F.col("src").alias("id"), F.array_min("roots").alias("root"), "roots")
+    path = fresh_dir(spark, "linked-airports")
+    linked.write.parquet(path)
+    linked = spark.read.schema(linked.schema).parquet(path)
+    labels = connected_components(linked.select(F.explode("roots").alias("src"), F.col("root").alias("dst")))
+    grouped = linked.select("id", "root").join(labels, F.col("root") == F.col("node"), "left").select(
+        "id", F.coalesce("label", "root").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("id", "group_id", F.col("group_size").cast("bigint"))

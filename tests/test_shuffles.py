@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarmac.operators import nearest
+from tarmac.operators import components, nearest
 from tarmac.operators.joins import HIERARCHY_COLUMNS
 from tarmac.plans import hierarchy_table
 from tarmac.sources import csv_files, csv_text
@@ -45,3 +45,13 @@ def test_airports_are_not_copied_to_the_cubes_around_them(spark):
     plan = near._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Generate explode") == 5  # one per axis for candidates, and one per table for parts
     assert sorted((r.x, [c.id for c in r.near]) for r in near.collect()) == [(0.0, []), (0.0, []), (1.0, ["a", "b"])]
+
+
+def test_only_smallest_ids_take_part_in_the_rounds_of_grouping(spark, monkeypatch):
+    # Made-up airports: all share an ident, and all but the smallest id a gps_code.
+    rows = [(f"{i:02}", "I", "G" if i else "", "", "AA") for i in range(50)]
+    airports = spark.createDataFrame(rows, "id string, ident string, gps_code string, iata_code string, iso_country string")
+    seen, grouped = [], components.connected_components
+    monkeypatch.setattr(components, "connected_components", lambda edges: seen.append(edges) or grouped(edges))
+    assert {tuple(r) for r in components.airport_duplicate_groups(airports).collect()} == {(r[0], "00", 50) for r in rows}
+    assert {tuple(r) for r in seen[0].filter("src != dst").collect()} == {("01", "00")}
