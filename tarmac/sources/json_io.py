@@ -59,8 +59,13 @@ def search_json(nested: DataFrame) -> DataFrame:
 
 
 def write_search_json(nested: DataFrame, path: str) -> None:
-    """Write a nested search as JSON lines, ordered by code and name; rows are sorted before they are encoded."""
-    search_json(nested.orderBy("code", "name")).select("json").write.mode("overwrite").text(path)
+    """Write a nested search as JSON lines, ordered by code and name; rows are sorted before they are encoded.
+
+    The files are compressed with gzip: a country's line can be very long, and
+    such a file is read once, by one task.  Parts of a plain file would each be
+    searched for the end of a line that began long before.
+    """
+    search_json(nested.orderBy("code", "name")).select("json").write.mode("overwrite").text(path, compression="gzip")
 
 
 def parse_search_json(text: DataFrame, column: str = "value") -> DataFrame:

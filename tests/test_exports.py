@@ -93,3 +93,14 @@ def test_report_lines_layout(spark, tables):
     assert "TOP 10 MOST COMMON RUNWAY IDENTS:" in lines
     assert lines[-1] in ("H1 | 2", "09 | 1", " | 1")
     assert "NA | Namar | " in lines
+
+
+def test_a_search_file_is_read_by_one_task(spark, tables, tmp_path):
+    key = "spark.sql.files.maxPartitionBytes"
+    old, out = spark.conf.get(key), str(tmp_path / "search")
+    json_io.write_search_json(country_search(*tables, term="ar"), out)
+    spark.conf.set(key, "100")  # less than a line
+    try:
+        assert spark.read.text(out).rdd.getNumPartitions() == len(list((tmp_path / "search").glob("part-*")))
+    finally:
+        spark.conf.set(key, old)
