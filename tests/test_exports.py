@@ -6,6 +6,7 @@ import pytest
 
 from tarmac.operators.nesting import flatten_search
 from tarmac.operators.search import country_search, search_airport_grain
+from tarmac.plans import jobs
 from tarmac.plans.report import build_report
 from tarmac.sources import json_io, text_export
 
@@ -104,3 +105,17 @@ def test_a_search_file_is_read_by_one_task(spark, tables, tmp_path):
         assert spark.read.text(out).rdd.getNumPartitions() == len(list((tmp_path / "search").glob("part-*")))
     finally:
         spark.conf.set(key, old)
+
+
+def test_an_imported_search_is_decoded_where_its_file_is_read(spark, tables, tmp_path):
+    for name, rows in zip(("countries", "airports", "runways"), tables):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    key, out = "spark.sql.files.maxPartitionBytes", tmp_path / "search"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "100")  # less than a line
+    try:
+        back = jobs.search_from_json(spark, str(tmp_path), out_dir=str(out))
+        assert back.rdd.getNumPartitions() == len(list(out.glob("part-*")))
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, country_search(*tables, term="ar").collect()))
+    finally:
+        spark.conf.set(key, old)
