@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tarmac.operators import reachable
@@ -41,3 +42,12 @@ def test_legs_without_a_start(spark):
     assert [tuple(r) for r in reachable.reachable_airports(rows).collect()] == [("1", "0", "0", None)]
     assert [r.legs for r in reachable.reachable_airports(rows, start_id="1").collect()] == [0]
     assert reachable.reachable_airports(rows.limit(0)).count() == 0
+
+
+def test_rounds_keep_only_what_they_reach(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(reachable, "fresh_dir", lambda *_: str(tmp_path / "rounds"))
+    # Made-up groups of 20 airports along the equator, each one leg from the next.
+    rows = [(f"{group}-{i:02}", str(i / 100), str(8.0 * group), "AA", "", "no") for group in range(8) for i in range(20)]
+    got = reachable.reachable_airports(spark.createDataFrame(rows, SCHEMA), start_id="0-00").collect()
+    assert {r.id: r.legs for r in got} == {r[0]: 0 if r[0] == "0-00" else max(1, int(r[0][0])) for r in rows}
+    assert sum(pq.read_metadata(f).num_rows for f in (tmp_path / "rounds").rglob("*.parquet")) < 3 * len(rows)
