@@ -93,12 +93,16 @@ def order_hierarchy(nested: DataFrame, countries: DataFrame) -> DataFrame:
 
     Positions are computed on the distinct country keys only (a small
     dimension) and joined back, so the wide nested rows never meet in one
-    partition; the final sort is a distributed range sort.
+    partition.  A position also says which partition its row belongs to: a sort
+    that looks for ranges itself would build all nested rows twice.
     """
+    parts = int(nested.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = countries.select("code", "name").distinct().select(
         "code", "name",
-        F.row_number().over(Window.orderBy("code", "name")).cast("bigint").alias("pos"))
-    return nested.join(keys, ["code", "name"]).select("pos", "code", "name", "airports").orderBy("pos")
+        F.row_number().over(Window.orderBy("code", "name")).cast("bigint").alias("pos"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"))
+    placed = nested.join(F.broadcast(keys), ["code", "name"]).withColumn("_part", F.floor((F.col("pos") - 1) * parts / F.col("_n")).cast("int"))
+    return placed.repartitionById(parts, "_part").sortWithinPartitions("pos").select("pos", "code", "name", "airports")
 
 
 def flatten_search(by_airport: DataFrame) -> DataFrame:

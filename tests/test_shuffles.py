@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarmac.operators import components, nearest
+from tarmac.operators import components, nearest, nesting
 from tarmac.operators.joins import HIERARCHY_COLUMNS
 from tarmac.plans import hierarchy_table
 from tarmac.sources import csv_files, csv_text
@@ -55,3 +55,11 @@ def test_only_smallest_ids_take_part_in_the_rounds_of_grouping(spark, monkeypatc
     monkeypatch.setattr(components, "connected_components", lambda edges: seen.append(edges) or grouped(edges))
     assert {tuple(r) for r in components.airport_duplicate_groups(airports).collect()} == {(r[0], "00", 50) for r in rows}
     assert {tuple(r) for r in seen[0].filter("src != dst").collect()} == {("01", "00")}
+
+
+def test_nested_rows_are_built_once_to_be_sorted(spark):
+    countries = spark.createDataFrame([(f"{i:02}", "n") for i in range(30, 0, -1)], "code string, name string")
+    nested = countries.withColumn("airports", nesting.empty_airports())
+    ordered = nesting.order_hierarchy(nested, countries)
+    assert "rangepartitioning" not in _plan(ordered)  # which reads its input once more, to find the ranges
+    assert [(r.pos, r.code) for r in ordered.collect()] == [(i, f"{i:02}") for i in range(1, 31)]
